@@ -100,3 +100,45 @@ def tsv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     write_lines(t1, f"{out}/Task_1.tsv")
     return (t3.select(F.lit("task3").alias("file"), "line_no", "line")
             .unionByName(t1.select(F.lit("task1").alias("file"), "line_no", "line")))
+
+
+def publish_task_results(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Run tasks 1-4, write their files and store each result as a new load.
+
+    Stored rows get ids in the order of the written file, after the highest id
+    ever issued for the table, and the default owner.  Returns one row per
+    stored table with the number of rows stored.
+    """
+    from contrail.operators.ids import number_rows
+    from contrail.plans.loading import DEFAULT_OWNER, owner_id
+    from contrail.sources.store import ResultStore
+
+    root = store_root or run_folder(spark, "store")
+    out = out_dir or f"{root}/published"
+    store = ResultStore(spark, root)
+    user = owner_id(store, read_table(spark, data_dir, "owners"), DEFAULT_OWNER)
+    tweets = read_table(spark, data_dir, "tweets")
+    judgments = read_table(spark, data_dir, "judgments")
+    jobs = [
+        ("airline_counts", "Task_1.tsv", summaries.airline_counts(tweets), airline_counts_file,
+         ["airline"], ["airline", "count"]),
+        ("airline_reasons", "Task_2.tsv", summaries.top_reasons(tweets), top_reasons_file,
+         ["airline", F.desc("rank")], ["airline", "reason", "count"]),
+        ("country_counts", "Task_3.tsv", summaries.country_counts(judgments), country_counts_file,
+         ["position"], ["country", "count"]),
+        ("channel_trust", "Task4.tsv", summaries.channel_trust(judgments), channel_trust_file,
+         ["channel"], list(CHANNEL_TRUST_COLUMNS)),
+    ]
+    counts = []
+    for table, file_name, result, to_file, order, columns in jobs:
+        result = _materialise(result)
+        write_lines(to_file(result), f"{out}/{file_name}")
+        after = store.issued(table)
+        rows = number_rows(result, order, start=after + 1).select(
+            "id", F.lit(user).cast("long").alias("user_id"), *columns)
+        store.append(table, rows)
+        stored = store.read(table).where(F.col("id") > after).count()
+        store.record_issued(table, after + stored)
+        counts.append((table, stored))
+    return spark.createDataFrame(counts, "table_name string, rows long")
