@@ -46,33 +46,39 @@ def owner_id(store: ResultStore, owners: DataFrame, username: str = DEFAULT_OWNE
     return found
 
 
-def import_results(uploads: DataFrame, lines: DataFrame, owners: DataFrame, kind: str,
-                   store: ResultStore, where: tuple[str, str] | None = None,
-                   username: str = DEFAULT_OWNER, dry_run: bool = False) -> LoadResult:
-    """Load every upload of ``kind`` into its stored table."""
+def build_load(uploads: DataFrame, lines: DataFrame, kind: str, user_id: int, after: int,
+               where: tuple[str, str] | None = None) -> LoadResult:
+    """The rows a load of every ``kind`` upload would add, numbered after ``after``.
+
+    Nothing is written; ``stored`` is left as the new rows.
+    """
     spec = KINDS[kind]
     files = uploads.where(F.col("kind") == kind).select("upload_id", "uploaded_at")
     kind_lines = lines.join(files.select("upload_id"), "upload_id", "left_semi")
     parsed = parse_lines(kind_lines, file_layout(kind_lines))
     staged = stage(parsed, spec, where)
-
-    user = owner_id(store, owners, username, dry_run)
-    after = store.largest_id(spec.table) if spec.ids == "restart" else store.issued(spec.table)
     ordered = staged.rows.join(files, "upload_id")
     numbered = number_rows(ordered, ["uploaded_at", "upload_id", "line_no"], start=after + 1)
-    loaded = numbered.select("id", F.lit(user).cast("long").alias("user_id"),
+    loaded = numbered.select("id", F.lit(user_id).cast("long").alias("user_id"),
                              *[f.column for f in spec.fields])
+    return LoadResult(stored=loaded, loaded=loaded, rejected=staged.rejected,
+                      skipped_files=staged.skipped_files, preview=preview(kind_lines))
+
+
+def import_results(uploads: DataFrame, lines: DataFrame, owners: DataFrame, kind: str,
+                   store: ResultStore, where: tuple[str, str] | None = None,
+                   username: str = DEFAULT_OWNER, dry_run: bool = False) -> LoadResult:
+    """Load every upload of ``kind`` into its stored table (or only plan it, for a dry run)."""
+    spec = KINDS[kind]
+    user = owner_id(store, owners, username, dry_run)
+    after = store.largest_id(spec.table) if spec.ids == "restart" else store.issued(spec.table)
+    result = build_load(uploads, lines, kind, user, after, where)
     if not dry_run:
-        store.append(spec.table, loaded)
+        store.append(spec.table, result.loaded)
         added = store.read(spec.table).agg(F.max("id")).first()[0]
         store.record_issued(spec.table, max(after, int(added or 0)))
-    return LoadResult(
-        stored=store.read(spec.table, spec.schema),
-        loaded=loaded,
-        rejected=staged.rejected,
-        skipped_files=staged.skipped_files,
-        preview=preview(kind_lines),
-    )
+        result.stored = store.read(spec.table, spec.schema)
+    return result
 
 
 def _load(spark: SparkSession, data_dir: str, kind: str, store_root: str | None = None,
