@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.sql import label_sql, percent_sql
 from contrail.functions.text import norm_label, percent_text
 
 
@@ -90,3 +91,69 @@ def audit_correct_flags(predictions: DataFrame) -> DataFrame:
     return (predictions.select("id", "tier", F.col("correct").alias("stored"),
                                redo.alias("recomputed"))
             .where(~F.col("stored").eqNullSafe(F.col("recomputed"))))
+
+
+def _accuracy_sql(where: str = "", group: str = "") -> str:
+    keys = f"{group}, " if group else ""
+    by = f"GROUP BY {group}" if group else ""
+    return f"""
+WITH c AS (
+  SELECT {keys}CAST(count_if(correct = 0) AS BIGINT) AS incorrect_count,
+         CAST(count_if(correct = 1) AS BIGINT) AS correct_count
+  FROM predictions {where} {by}),
+a AS (
+  SELECT *, CASE WHEN correct_count + incorrect_count > 0
+            THEN CAST(correct_count AS DOUBLE) / (correct_count + incorrect_count) * 100
+            ELSE 0.0 END AS accuracy FROM c)
+SELECT {keys}incorrect_count, correct_count, accuracy, {percent_sql('accuracy')} AS accuracy_text FROM a
+"""
+
+
+ACCURACY_LOW_SQL = _accuracy_sql("WHERE tier = 'low'")
+ACCURACY_HIGH_SQL = _accuracy_sql("WHERE tier = 'high'")
+ACCURACY_BY_OWNER_TIER_SQL = _accuracy_sql(group="owner_id, tier")
+
+OUTCOME_COUNTS_SQL = """
+SELECT tier, CAST(count_if(correct = 0) AS BIGINT) AS incorrect_count,
+       CAST(count_if(correct = 1) AS BIGINT) AS correct_count
+FROM predictions GROUP BY tier
+"""
+
+CONFUSION_MATRIX_SQL = """
+SELECT tier, actual_sentiment AS actual, predicted_sentiment AS predicted, CAST(count(*) AS BIGINT) AS rows
+FROM predictions
+WHERE tier IS NOT NULL AND actual_sentiment IS NOT NULL AND predicted_sentiment IS NOT NULL
+GROUP BY ALL
+"""
+
+CLASS_METRICS_SQL = f"""
+WITH b AS (
+  SELECT tier, {label_sql('actual_sentiment')} AS a, {label_sql('predicted_sentiment')} AS p
+  FROM predictions
+  WHERE tier IS NOT NULL AND actual_sentiment IS NOT NULL AND predicted_sentiment IS NOT NULL),
+labels AS (SELECT tier, a AS label FROM b UNION SELECT tier, p FROM b),
+m AS (
+  SELECT l.tier, l.label,
+    (SELECT count(*) FROM b WHERE b.tier = l.tier AND b.a = l.label AND b.p = l.label) AS tp,
+    (SELECT count(*) FROM b WHERE b.tier = l.tier AND b.p = l.label) AS np,
+    (SELECT count(*) FROM b WHERE b.tier = l.tier AND b.a = l.label) AS na
+  FROM labels l),
+r AS (
+  SELECT tier, label, CAST(tp AS BIGINT) AS tp,
+    CASE WHEN np > 0 THEN tp / np END AS precision,
+    CASE WHEN na > 0 THEN tp / na END AS recall FROM m)
+SELECT *, CASE WHEN precision IS NULL OR recall IS NULL THEN NULL
+               WHEN precision + recall = 0 THEN 0.0
+               ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM r
+"""
+
+AUDIT_CORRECT_FLAGS_SQL = """
+WITH r AS (
+  SELECT id, tier, correct AS stored,
+    CASE WHEN actual_sentiment IS NULL OR predicted_sentiment IS NULL THEN NULL
+         WHEN actual_sentiment = predicted_sentiment THEN 1 ELSE 0 END AS recomputed
+  FROM predictions)
+SELECT id, tier, stored, CAST(recomputed AS INTEGER) AS recomputed FROM r
+WHERE stored IS DISTINCT FROM recomputed
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.sql import strip_sql
 from contrail.functions.text import strip
 
 
@@ -54,3 +55,16 @@ def attach_owner(lines: DataFrame, uploads: DataFrame, owners: DataFrame) -> Dat
             .join(by_upload, "upload_id", "left")
             .join(names, "owner_id", "left")
             .select("upload_id", "line_no", "owner_id", "username"))
+
+
+
+USERNAME_CLASHES_SQL = f"""
+WITH o AS (SELECT lower({strip_sql('username')}) AS name, owner_id, username FROM owners)
+SELECT name, list(owner_id ORDER BY owner_id) AS owner_ids, list(username ORDER BY owner_id) AS usernames
+FROM o GROUP BY name HAVING count(*) >= 2
+"""
+
+ATTACH_OWNER_SQL = """
+SELECT l.upload_id, l.line_no, u.owner_id, o.username
+FROM upload_lines l LEFT JOIN uploads u USING (upload_id) LEFT JOIN owners o ON o.owner_id = u.owner_id
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.sql import CURRENT_TWEETS_SQL, label_sql, strip_sql
 from contrail.functions.text import is_blank, norm_label, strip
 from contrail.operators.dedupe import current_tweets, unique_judgments
 
@@ -174,3 +175,56 @@ def approx_channel_median(judgments: DataFrame, accuracy: int = 10000) -> DataFr
     return (trusted_scores(judgments).groupBy("channel").agg(
         F.count("*").alias("sample_size"),
         F.percentile_approx("trust", 0.5, accuracy).alias("approx_median")))
+
+
+AIRLINE_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_TWEETS_SQL})
+SELECT t.airline AS airline, CAST(count(*) AS BIGINT) AS count
+FROM cur WHERE t.airline IS NOT NULL GROUP BY t.airline
+"""
+
+REASON_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_TWEETS_SQL}),
+neg AS (
+  SELECT t.airline AS airline, {strip_sql('t.reason')} AS reason FROM cur
+  WHERE {label_sql('t.sentiment')} = 'negative' AND t.airline IS NOT NULL
+    AND t.reason IS NOT NULL AND {strip_sql('t.reason')} <> '')
+SELECT airline, reason, CAST(count(*) AS BIGINT) AS count FROM neg GROUP BY airline, reason
+"""
+
+TOP_REASONS_SQL = f"""
+WITH counts AS ({REASON_COUNTS_SQL})
+SELECT airline, reason, count, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY airline ORDER BY count DESC, reason ASC) AS rank
+  FROM counts) WHERE rank <= 5
+"""
+
+COUNTRY_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT judgment_id, upper({strip_sql('country')}) AS country FROM judgments
+  WHERE country IS NOT NULL),
+k AS (SELECT country, CAST(count(DISTINCT judgment_id) AS BIGINT) AS count
+      FROM c WHERE country <> '' GROUP BY country)
+SELECT country, count,
+       CAST(row_number() OVER (ORDER BY count DESC, country ASC) AS INTEGER) AS position
+FROM k
+"""
+
+CHANNEL_TRUST_SQL = """
+WITH j AS (
+  SELECT DISTINCT judgment_id, channel, trust FROM judgments
+  WHERE channel IS NOT NULL AND trust IS NOT NULL AND trust >= 0 AND trust <= 1),
+x AS (SELECT channel, CAST(round(trust * 10000) AS BIGINT) AS x FROM j),
+s AS (
+  SELECT channel, count(*) AS n, sum(x) AS sx, quantile_cont(x, 0.5) AS med,
+         stddev_pop(x) AS sd, min(x) AS lo, max(x) AS hi
+  FROM x GROUP BY channel)
+SELECT channel,
+  CAST(round_even(CAST(sx AS DOUBLE) / n, 0) / 10000 AS DECIMAL(10,4)) AS mean_trust_score,
+  CAST(round_even(med, 0) / 10000 AS DECIMAL(10,4)) AS median_trust_score,
+  CAST(round_even(sd, 0) / 10000 AS DECIMAL(10,4)) AS standard_deviation,
+  CAST(n AS BIGINT) AS sample_size,
+  CAST(lo / 10000 AS DECIMAL(10,4)) AS min_score,
+  CAST(hi / 10000 AS DECIMAL(10,4)) AS max_score
+FROM s
+"""

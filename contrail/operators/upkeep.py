@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.sql import strip_sql
 from contrail.functions.text import is_integer_literal, strip
 from contrail.schemas import LABEL_MAX, TEXT_MAX
 from contrail.sources.tables import PREDICTION_COLUMNS
@@ -143,3 +144,82 @@ def rename_high_columns(predictions: DataFrame) -> DataFrame:
         F.col("actual_sentiment").alias("Actual_Sentiment"),
         F.col("predicted_sentiment").alias("Predicted_Sentiment"),
         F.col("correct").alias("Correct"))
+
+
+FIND_ORPHANS_SQL = """
+SELECT id, owner_id FROM predictions p
+WHERE NOT EXISTS (SELECT 1 FROM owners o WHERE o.owner_id = p.owner_id)
+"""
+
+VALIDATE_PREDICTIONS_SQL = """
+SELECT id, 'missing_value' AS "check" FROM predictions
+WHERE text IS NULL OR actual_sentiment IS NULL OR predicted_sentiment IS NULL OR correct IS NULL
+UNION ALL SELECT id, 'text_too_long' FROM predictions WHERE length(text) > 2000
+UNION ALL SELECT id, 'label_too_long' FROM predictions
+WHERE length(actual_sentiment) > 50 OR length(predicted_sentiment) > 50
+UNION ALL SELECT id, 'flag_not_binary' FROM predictions WHERE correct IS NOT NULL AND correct NOT IN (0, 1)
+"""
+
+COUNT_ROWS_SQL = """
+SELECT 'owners' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM owners
+UNION ALL SELECT 'predictions', count(*) FROM predictions
+UNION ALL SELECT 'uploads', count(*) FROM uploads
+UNION ALL SELECT 'upload_lines', count(*) FROM upload_lines
+UNION ALL SELECT 'corrections', count(*) FROM corrections
+"""
+
+LIST_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY id DESC) AS BIGINT) AS position, id, tier, text,
+         actual_sentiment, predicted_sentiment, correct FROM predictions)
+WHERE position BETWEEN 1 AND 100
+"""
+
+LIST_WITH_OWNER_SQL = """
+SELECT p.id, o.username, p.tier, p.text, p.actual_sentiment, p.predicted_sentiment, p.correct
+FROM predictions p JOIN owners o ON o.owner_id = p.owner_id
+"""
+
+DELETE_REQUESTED_SQL = """
+SELECT * FROM predictions
+WHERE id NOT IN (SELECT target_id FROM corrections WHERE action = 'delete')
+"""
+
+CASCADE_DELETE_SQL = """
+SELECT * FROM predictions
+WHERE owner_id NOT IN (SELECT owner_id FROM owners WHERE username IN ('temp_import'))
+"""
+
+RENAME_HIGH_SQL = """
+SELECT id, owner_id AS user_id, text AS "Text", actual_sentiment AS "Actual_Sentiment",
+       predicted_sentiment AS "Predicted_Sentiment", correct AS "Correct"
+FROM predictions WHERE tier = 'high'
+"""
+
+APPLY_EDITS_SQL = f"""
+WITH v AS (
+  SELECT *, CASE WHEN column_name = 'correct' THEN TRY_CAST({strip_sql('new_value')} AS INTEGER) END AS flag
+  FROM corrections
+  WHERE action = 'update'
+    AND column_name IN ('text', 'actual_sentiment', 'predicted_sentiment', 'correct')
+    AND target_id IN (SELECT id FROM predictions)
+    AND (column_name <> 'correct'
+         OR (regexp_full_match({strip_sql('new_value')}, '[+-]?[0-9]+')
+             AND TRY_CAST({strip_sql('new_value')} AS INTEGER) IS NOT NULL))),
+w AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY target_id, column_name
+                                 ORDER BY requested_at DESC, correction_id DESC) AS rn FROM v)
+  WHERE rn = 1)
+SELECT p.id, p.owner_id, p.tier, p.tweet_id,
+  CASE WHEN t.target_id IS NOT NULL THEN t.new_value ELSE p.text END AS text,
+  CASE WHEN a.target_id IS NOT NULL THEN a.new_value ELSE p.actual_sentiment END AS actual_sentiment,
+  CASE WHEN s.target_id IS NOT NULL THEN s.new_value ELSE p.predicted_sentiment END AS predicted_sentiment,
+  CASE WHEN c.target_id IS NOT NULL THEN c.flag ELSE p.correct END AS correct,
+  p.loaded_at
+FROM predictions p
+LEFT JOIN w t ON t.target_id = p.id AND t.column_name = 'text'
+LEFT JOIN w a ON a.target_id = p.id AND a.column_name = 'actual_sentiment'
+LEFT JOIN w s ON s.target_id = p.id AND s.column_name = 'predicted_sentiment'
+LEFT JOIN w c ON c.target_id = p.id AND c.column_name = 'correct'
+"""
