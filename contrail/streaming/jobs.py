@@ -34,6 +34,36 @@ from contrail.streaming.io import (
 )
 
 DELTAS = "g1 string, g2 string, delta long"
+
+# Reference SQL (DuckDB) of the final results once every row has arrived.
+STREAM_COUNTRY_COUNTS_SQL = """
+SELECT upper(regexp_replace(country, '^[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+|[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+$', '', 'g')) AS country,
+       CAST(count(DISTINCT judgment_id) AS BIGINT) AS count
+FROM judgments WHERE country IS NOT NULL GROUP BY 1 HAVING country <> ''
+"""
+
+STREAM_CHANNEL_TRUST_MOMENTS_SQL = """
+WITH j AS (SELECT DISTINCT judgment_id, channel, trust FROM judgments
+           WHERE channel IS NOT NULL AND trust IS NOT NULL AND trust >= 0 AND trust <= 1)
+SELECT channel, CAST(count(*) AS BIGINT) AS sample_size, avg(trust) AS mean, stddev_pop(trust) AS stddev,
+       min(trust) AS min, max(trust) AS max
+FROM j GROUP BY channel
+"""
+
+STREAM_HOURLY_CHANNEL_SQL = """
+WITH j AS (SELECT DISTINCT judgment_id, channel, created_at FROM judgments
+           WHERE channel IS NOT NULL AND created_at IS NOT NULL)
+SELECT date_trunc('hour', created_at) AS window_start, channel, CAST(count(*) AS BIGINT) AS judgments
+FROM j GROUP BY ALL
+"""
+
+STREAM_PREDICTION_ACCURACY_SQL = """
+WITH c AS (SELECT tier, CAST(count_if(correct = 0) AS BIGINT) AS incorrect_count,
+                  CAST(count_if(correct = 1) AS BIGINT) AS correct_count FROM predictions GROUP BY tier)
+SELECT *, CASE WHEN correct_count + incorrect_count > 0
+               THEN CAST(correct_count AS DOUBLE) / (correct_count + incorrect_count) * 100
+               ELSE 0.0 END AS accuracy FROM c
+"""
 LATEST_STATE = "v long, g1 string, g2 string"
 
 
