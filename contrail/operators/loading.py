@@ -18,6 +18,7 @@ from contrail.functions.text import (
     whole_number,
 )
 from contrail.schemas import Field, ResultKind
+from contrail.session import ensure_checkpoint_dir
 
 
 def cleaned_cells(parsed: DataFrame, cleaned: bool = True) -> DataFrame:
@@ -37,7 +38,8 @@ def cleaned_cells(parsed: DataFrame, cleaned: bool = True) -> DataFrame:
 
 def named(name: str) -> Column:
     """The cell under header ``name`` (first such column), null if absent."""
-    return F.try_element_at(F.col("values"), F.array_position(F.col("names"), F.lit(name)).cast("int"))
+    pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
+    return F.when(pos > 0, F.try_element_at(F.col("values"), F.greatest(pos, F.lit(1))))
 
 
 def has_header(name: str) -> Column:
@@ -91,24 +93,28 @@ class Staged:
     skipped_files: DataFrame  # (upload_id, reason)
 
 
-def stage(parsed: DataFrame, kind: ResultKind, where: tuple[str, str] | None = None) -> Staged:
+def stage(parsed: DataFrame, kind: ResultKind, where: tuple[str, str] | None = None,
+          materialise: bool = True) -> Staged:
     """Rows of one kind of file ready to store, with the lines and files left out.
 
     ``parsed`` holds the data lines of files of this kind (``parse_lines``).
+    Every line is flagged once (readable file, needed headers present, filter
+    passed, first problem) and that table is checkpointed, so the stored rows,
+    the rejects and the skipped files all come from a single parse.
     """
-    readable = parsed.where("readable")
-    rows = cleaned_cells(readable, kind.cleaned)
-    lacking_filter = None
-    if where and kind.cleaned:
-        rows, lacking_filter = filter_rows(rows, where[0], where[1])
+    rows = cleaned_cells(parsed, kind.cleaned)
     has_all = F.lit(True)
     for f in kind.fields:
         has_all = has_all & has_header(f.header)
-    files = rows.select("upload_id", "names").dropDuplicates(["upload_id"])
-    no_header = files.where(~has_all).select(
-        "upload_id", F.lit("missing_column").alias("reason"))
-    rows = rows.where(has_all)
-
+    column = value = None
+    if where and kind.cleaned:
+        column, value = (where[0] or "").strip(), (where[1] or "").strip()
+    if column:
+        filter_known = has_header(column)
+        passes = filter_known & (named(column) == F.lit(value))
+    else:
+        filter_known = F.lit(True)
+        passes = F.lit(True)
     issue = F.coalesce(*[problem(f, kind.cleaned) for f in kind.fields if f.numeric], F.lit(None))
     values = []
     for f in kind.fields:
@@ -116,24 +122,31 @@ def stage(parsed: DataFrame, kind: ResultKind, where: tuple[str, str] | None = N
         if f.kind == "string":
             v = F.coalesce(v, F.lit("nan"))  # a missing text is stored as the text 'nan'
         values.append(v.cast(f.spark_type).alias(f.column))
-    converted = rows.select("upload_id", "line_no", issue.alias("problem"), *values)
+    flagged = rows.select(
+        "upload_id", "line_no", "readable", has_all.alias("has_all"),
+        filter_known.alias("filter_known"), F.coalesce(passes, F.lit(False)).alias("passes"),
+        issue.alias("problem"), *values)
+    if materialise:
+        ensure_checkpoint_dir(flagged.sparkSession)
+        flagged = flagged.checkpoint(eager=True)
+
+    candidates = flagged.where("readable AND has_all AND filter_known AND passes")
     if kind.bad_rows == "stop":
-        first_bad = (converted.where(F.col("problem").isNotNull())
+        first_bad = (candidates.where(F.col("problem").isNotNull())
                      .groupBy("upload_id").agg(F.min("line_no").alias("first_bad")))
-        judged = converted.join(first_bad, "upload_id", "left")
+        judged = candidates.join(first_bad, "upload_id", "left")
         keep = judged.where(F.col("first_bad").isNull() | (F.col("line_no") < F.col("first_bad")))
         rejected = judged.where(F.col("line_no") == F.col("first_bad"))
     else:
-        keep = converted.where(F.col("problem").isNull())
-        rejected = converted.where(F.col("problem").isNotNull())
-    skipped = no_header
-    if lacking_filter is not None:
-        skipped = skipped.unionByName(
-            lacking_filter.select("upload_id", F.lit("filter column missing").alias("reason")))
-    unreadable = parsed.where(~F.col("readable")).select("upload_id").distinct().select(
-        "upload_id", F.lit("unreadable").alias("reason"))
+        keep = candidates.where(F.col("problem").isNull())
+        rejected = candidates.where(F.col("problem").isNotNull())
+    reason = (F.when(~F.col("readable"), "unreadable")
+              .when(~F.col("has_all"), "missing_column")
+              .when(~F.col("filter_known"), "filter column missing"))
+    skipped = (flagged.where(reason.isNotNull()).select("upload_id", reason.alias("reason"))
+               .distinct())
     return Staged(
         rows=keep.select("upload_id", "line_no", *[f.column for f in kind.fields]),
         rejected=rejected.select("upload_id", "line_no", "problem"),
-        skipped_files=skipped.unionByName(unreadable),
+        skipped_files=skipped,
     )

@@ -81,12 +81,22 @@ def import_results(uploads: DataFrame, lines: DataFrame, owners: DataFrame, kind
     return result
 
 
+def write_load_report(store: ResultStore, kind: str, result: LoadResult) -> None:
+    """Keep the load's preview, rejected lines and skipped files beside its table."""
+    table = KINDS[kind].table
+    store.replace(f"{table}_preview", result.preview)
+    store.replace(f"{table}_rejects", result.rejected)
+    store.replace(f"{table}_skipped_files", result.skipped_files)
+
+
 def _load(spark: SparkSession, data_dir: str, kind: str, store_root: str | None = None,
           where: tuple[str, str] | None = None) -> LoadResult:
     store = ResultStore(spark, store_root or run_folder(spark, "store"))
-    return import_results(read_table(spark, data_dir, "uploads"),
-                          read_table(spark, data_dir, "upload_lines"),
-                          read_table(spark, data_dir, "owners"), kind, store, where)
+    result = import_results(read_table(spark, data_dir, "uploads"),
+                            read_table(spark, data_dir, "upload_lines"),
+                            read_table(spark, data_dir, "owners"), kind, store, where)
+    write_load_report(store, kind, result)
+    return result
 
 
 def import_airline_counts(spark: SparkSession, data_dir: str, store_root: str | None = None,

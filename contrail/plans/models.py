@@ -66,7 +66,8 @@ def run_sentiment(spark: SparkSession, data_dir: str, spec: models.TextModel = m
     predictions = sentiment_predictions(read_table(spark, data_dir, "tweets"), spec)
     stored = store_predictions(spark, predictions, read_table(spark, data_dir, "owners"), store, table)
     held = stored.select("tweet_id", "text", "actual_sentiment", "predicted_sentiment", "correct")
-    return PredictionRun(held, stored, accuracy(stored))
+    store.replace(f"{table}_accuracy", accuracy(stored).select(F.lit(spec.name).alias("model"), "*"))
+    return PredictionRun(held, stored, store.read(f"{table}_accuracy"))
 
 
 def predict_sentiment(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
