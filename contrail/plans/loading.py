@@ -90,45 +90,47 @@ def write_load_report(store: ResultStore, kind: str, result: LoadResult) -> None
 
 
 def _load(spark: SparkSession, data_dir: str, kind: str, store_root: str | None = None,
-          where: tuple[str, str] | None = None) -> LoadResult:
+          where: tuple[str, str] | None = None, report: bool = True) -> LoadResult:
     store = ResultStore(spark, store_root or run_folder(spark, "store"))
     result = import_results(read_table(spark, data_dir, "uploads"),
                             read_table(spark, data_dir, "upload_lines"),
                             read_table(spark, data_dir, "owners"), kind, store, where)
-    write_load_report(store, kind, result)
+    if report:
+        write_load_report(store, kind, result)
     return result
 
 
 def import_airline_counts(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                          where: tuple[str, str] | None = None) -> DataFrame:
+                          where: tuple[str, str] | None = None, report: bool = True) -> DataFrame:
     """Task 1 files into ``airline_counts``; returns every stored row."""
-    return _load(spark, data_dir, "task1", store_root, where).stored
+    return _load(spark, data_dir, "task1", store_root, where, report).stored
 
 
 def import_airline_reasons(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                           where: tuple[str, str] | None = None) -> DataFrame:
+                           where: tuple[str, str] | None = None, report: bool = True) -> DataFrame:
     """Task 2 files into ``airline_reasons``; returns every stored row."""
-    return _load(spark, data_dir, "task2", store_root, where).stored
+    return _load(spark, data_dir, "task2", store_root, where, report).stored
 
 
 def import_country_counts(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                          where: tuple[str, str] | None = None) -> DataFrame:
+                          where: tuple[str, str] | None = None, report: bool = True) -> DataFrame:
     """Task 3 files into ``country_counts``; returns every stored row."""
-    return _load(spark, data_dir, "task3", store_root, where).stored
+    return _load(spark, data_dir, "task3", store_root, where, report).stored
 
 
-def import_channel_trust(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+def import_channel_trust(spark: SparkSession, data_dir: str, store_root: str | None = None,
+                         report: bool = True) -> DataFrame:
     """Task 4 files into ``channel_trust``, skipping rows that do not convert."""
-    return _load(spark, data_dir, "task4", store_root).stored
+    return _load(spark, data_dir, "task4", store_root, report=report).stored
 
 
 def import_predictions_low(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                           where: tuple[str, str] | None = None) -> DataFrame:
+                           where: tuple[str, str] | None = None, report: bool = True) -> DataFrame:
     """Low-tier prediction files into ``predictions_low``."""
-    return _load(spark, data_dir, "task5_low", store_root, where).stored
+    return _load(spark, data_dir, "task5_low", store_root, where, report).stored
 
 
 def import_predictions_high(spark: SparkSession, data_dir: str, store_root: str | None = None,
-                            where: tuple[str, str] | None = None) -> DataFrame:
+                            where: tuple[str, str] | None = None, report: bool = True) -> DataFrame:
     """High-tier prediction files into ``predictions_high``."""
-    return _load(spark, data_dir, "task5_high", store_root, where).stored
+    return _load(spark, data_dir, "task5_high", store_root, where, report).stored
