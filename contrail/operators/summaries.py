@@ -177,6 +177,38 @@ def approx_channel_median(judgments: DataFrame, accuracy: int = 10000) -> DataFr
         F.percentile_approx("trust", 0.5, accuracy).alias("approx_median")))
 
 
+
+def sentiment_share(tweets: DataFrame) -> DataFrame:
+    """Per airline: current tweets by published sentiment and the negative share."""
+    current = current_tweets(tweets, ["tweet_id", "crawled_at", "airline", "airline_sentiment"])
+    label = norm_label("airline_sentiment")
+    return (current.where(F.col("airline").isNotNull() & label.isin("negative", "neutral", "positive"))
+            .groupBy("airline").agg(
+                F.count("*").alias("tweets"),
+                F.count_if(label == "negative").alias("negative"),
+                F.count_if(label == "neutral").alias("neutral"),
+                F.count_if(label == "positive").alias("positive"))
+            .withColumn("negative_share", F.col("negative") / F.col("tweets")))
+
+
+def daily_complaints(tweets: DataFrame) -> DataFrame:
+    """Current negative tweets per airline and UTC day of posting."""
+    current = current_tweets(tweets, ["tweet_id", "crawled_at", "airline", "airline_sentiment", "created_at"])
+    return (current.where(F.col("airline").isNotNull() & (norm_label("airline_sentiment") == "negative")
+                          & F.col("created_at").isNotNull())
+            .groupBy("airline", F.to_date("created_at").alias("day"))
+            .agg(F.count("*").alias("complaints")))
+
+
+def gold_agreement(tweets: DataFrame) -> DataFrame:
+    """Per airline: current tweets with an expert label and the share agreeing with the published one."""
+    current = current_tweets(tweets, ["tweet_id", "crawled_at", "airline", "airline_sentiment", "sentiment_gold"])
+    agree = norm_label("sentiment_gold") == norm_label("airline_sentiment")
+    return (current.where(F.col("airline").isNotNull() & F.col("sentiment_gold").isNotNull())
+            .groupBy("airline")
+            .agg(F.count("*").alias("gold_tweets"), F.count_if(agree).alias("agreeing"))
+            .withColumn("agreement", F.col("agreeing") / F.col("gold_tweets")))
+
 AIRLINE_COUNTS_SQL = f"""
 WITH cur AS ({CURRENT_TWEETS_SQL})
 SELECT t.airline AS airline, CAST(count(*) AS BIGINT) AS count
@@ -228,3 +260,38 @@ SELECT channel,
   CAST(hi / 10000 AS DECIMAL(10,4)) AS max_score
 FROM s
 """
+
+
+_CURRENT_FULL_SQL = """
+SELECT tweet_id, arg_max({'airline': airline, 'sentiment': airline_sentiment, 'gold': sentiment_gold,
+                         'created_at': created_at}, crawled_at) AS t
+FROM tweets GROUP BY tweet_id
+"""
+
+SENTIMENT_SHARE_SQL = f"""
+WITH cur AS ({_CURRENT_FULL_SQL}),
+l AS (SELECT t.airline AS airline, {label_sql('t.sentiment')} AS label FROM cur
+      WHERE t.airline IS NOT NULL AND {label_sql('t.sentiment')} IN ('negative', 'neutral', 'positive'))
+SELECT airline, CAST(count(*) AS BIGINT) AS tweets,
+  CAST(count_if(label = 'negative') AS BIGINT) AS negative,
+  CAST(count_if(label = 'neutral') AS BIGINT) AS neutral,
+  CAST(count_if(label = 'positive') AS BIGINT) AS positive,
+  count_if(label = 'negative') / count(*) AS negative_share
+FROM l GROUP BY airline
+"""
+
+DAILY_COMPLAINTS_SQL = f"""
+WITH cur AS ({_CURRENT_FULL_SQL})
+SELECT t.airline AS airline, CAST(timezone('UTC', t.created_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS complaints
+FROM cur WHERE t.airline IS NOT NULL AND {label_sql('t.sentiment')} = 'negative' AND t.created_at IS NOT NULL
+GROUP BY ALL
+"""
+
+GOLD_AGREEMENT_SQL = f"""
+WITH cur AS ({_CURRENT_FULL_SQL})
+SELECT t.airline AS airline, CAST(count(*) AS BIGINT) AS gold_tweets,
+  CAST(count_if({label_sql('t.gold')} = {label_sql('t.sentiment')}) AS BIGINT) AS agreeing,
+  count_if({label_sql('t.gold')} = {label_sql('t.sentiment')}) / count(*) AS agreement
+FROM cur WHERE t.airline IS NOT NULL AND t.gold IS NOT NULL GROUP BY t.airline
+"""

@@ -85,6 +85,21 @@ def reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.reason_counts(read_table(spark, data_dir, "tweets"))
 
 
+def airline_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published sentiment mix of each airline's current tweets."""
+    return summaries.sentiment_share(read_table(spark, data_dir, "tweets"))
+
+
+def daily_complaints_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative tweets per airline per day, the complaint trend."""
+    return summaries.daily_complaints(read_table(spark, data_dir, "tweets"))
+
+
+def gold_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the published sentiment agrees with the expert label, per airline."""
+    return summaries.gold_agreement(read_table(spark, data_dir, "tweets"))
+
+
 def approx_channel_median_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_channel_median(read_table(spark, data_dir, "judgments"))
 
