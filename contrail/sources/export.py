@@ -56,7 +56,8 @@ def write_lines(lines: DataFrame, path: str) -> str:
     """Write (line_no, line) rows as one text file in line order.
 
     Used for published summaries, whose size is bounded by their key count.
+    An existing ``path`` is an error: published files are never replaced.
     """
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("overwrite").option("lineSep", "\n").text(path))
+     .write.mode("errorifexists").option("lineSep", "\n").text(path))
     return path

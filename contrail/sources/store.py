@@ -85,8 +85,9 @@ class ResultStore:
         return 0
 
     def record_issued(self, table: str, value: int) -> None:
+        """Add a high-water mark; the largest one recorded counts."""
         (self.spark.createDataFrame([(value,)], "issued long")
-         .write.mode("overwrite").parquet(f"{self.root}/_ids/{table}"))
+         .write.mode("append").parquet(f"{self.root}/_ids/{table}"))
 
     def largest_id(self, table: str) -> int:
         if not self.exists(table):

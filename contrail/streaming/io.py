@@ -3,12 +3,16 @@
 Every job keeps its checkpoints and sinks under one work folder on shared
 storage, so running it again with the same folder resumes where it stopped.
 Sinks are exactly-once: the Parquet file sink for appends, and, for
-``foreachBatch``, one folder per batch id that a replayed batch overwrites.
+``foreachBatch``, one folder per batch id holding one sub-folder per attempt.
+A replayed batch writes a new attempt instead of deleting anything, and
+readers take exactly one committed attempt of every batch; replays of a batch
+hold the same rows, so which one does not matter.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,39 +53,54 @@ def run_until_caught_up(writer) -> None:
     query.awaitTermination()
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one attempt of batch ``batch_id`` under ``path``."""
+    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt-{uuid.uuid4().hex}")
+
+
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer: batch N goes to ``path/batch_id=N``, overwritten on replay."""
+    """foreachBatch writer: every attempt of batch N gets its own folder under ``path/batch_id=N``."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch(df, path, batch_id)
     return write
 
 
-def batch_ids(spark: SparkSession, path: str) -> list[int]:
+def committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    """Batch id -> folder of one committed attempt of that batch."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(p):
         m = _BATCH.match(status.getPath().getName())
-        if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if not m:
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(status.getPath())
+                          if fs.exists(a.getPath().suffix("/_SUCCESS")))
+        if attempts:
+            found[int(m.group(1))] = attempts[0]
+    return found
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    return sorted(committed_batches(spark, path))
 
 
 def all_batches(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """Rows of every committed batch folder (optionally only batches < ``below``)."""
-    ids = [b for b in batch_ids(spark, path) if below is None or b < below]
-    if not ids:
+    """Rows of every committed batch (optionally only batches < ``below``)."""
+    chosen = committed_batches(spark, path)
+    folders = [f for b, f in sorted(chosen.items()) if below is None or b < below]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/batch_id={b}" for b in ids])
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def latest_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest committed batch folder (complete-mode results)."""
-    ids = batch_ids(spark, path)
-    if not ids:
+    """Rows of the newest committed batch (complete-mode results)."""
+    chosen = committed_batches(spark, path)
+    if not chosen:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/batch_id={ids[-1]}")
+    return spark.read.schema(schema).parquet(chosen[max(chosen)])
 
 
 def appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -29,8 +29,10 @@ from contrail.operators.evaluation import accuracy_value
 from contrail.operators.summaries import country_code
 from contrail.session import run_folder
 from contrail.sources.tables import table_path
+from contrail.sources.store import ResultStore
 from contrail.streaming.io import (
     all_batches, appended, batch_folder_writer, latest_batch, run_until_caught_up, stream_table,
+    write_batch,
 )
 
 DELTAS = "g1 string, g2 string, delta long"
@@ -247,9 +249,10 @@ def stream_quarantine_judgments(spark: SparkSession, data_dir: str, work_dir: st
                     "row_problems", F.array(F.when(F.col("_known").isNull(), F.lit("unknown_tweet")))),
                     lambda p: p.isNotNull()))
                 .drop("_known", "row_problems"))
-    resolved.where(F.size("problems") == 0).drop("problems").write.mode("overwrite").parquet(f"{work}/clean")
-    resolved.where(F.size("problems") > 0).write.mode("overwrite").parquet(f"{work}/quarantine")
-    return crowd.quarantine_rows(spark.read.parquet(f"{work}/quarantine"))
+    tables = ResultStore(spark, work)
+    tables.replace("clean", resolved.where(F.size("problems") == 0).drop("problems"))
+    tables.replace("quarantine", resolved.where(F.size("problems") > 0))
+    return crowd.quarantine_rows(tables.read("quarantine"))
 
 
 def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -260,12 +263,12 @@ def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None
     commit marker, so an upload is loaded in the batch where its row arrives
     (or a later one, if none of its lines had arrived yet).  Every batch writes
     its stored rows, rejects and the ids of the uploads it loaded into folders
-    named by batch id, which a replayed batch overwrites: after a restart no
-    upload is loaded twice or skipped.  Returns stored rows per kind.
+    named by batch id; a replayed batch adds another attempt of the same rows
+    and readers take one attempt per batch, so after a restart no upload is
+    loaded twice or skipped.  Returns stored rows per kind.
     """
     from contrail.plans.loading import DEFAULT_OWNER, build_load, owner_id
     from contrail.schemas import KINDS
-    from contrail.sources.store import ResultStore
     from contrail.sources.tables import read_table
 
     work = _work(spark, work_dir, "stream-upload-loads")
@@ -279,7 +282,7 @@ def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None
     lines_schema = lines_stream.schema
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work}/uploads/batch_id={batch_id}")
+        write_batch(batch, f"{work}/uploads", batch_id)
         seen = all_batches(spark, f"{work}/uploads", uploads_schema, below=batch_id + 1)
         done = all_batches(spark, f"{work}/loaded", "upload_id long", below=batch_id)
         staged = appended(spark, f"{work}/lines", lines_schema)
@@ -290,10 +293,10 @@ def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None
             previous = all_batches(spark, f"{work}/tables/{spec.table}", spec.schema, below=batch_id)
             after = int(previous.agg(F.max("id")).first()[0] or 0)
             result = build_load(ready, staged, spec.kind, user, after)
-            result.loaded.write.mode("overwrite").parquet(f"{work}/tables/{spec.table}/batch_id={batch_id}")
-            (result.rejected.withColumn("kind", F.lit(spec.kind)).write.mode("overwrite")
-             .parquet(f"{work}/rejects/{spec.kind}/batch_id={batch_id}"))
-        ready.select("upload_id").write.mode("overwrite").parquet(f"{work}/loaded/batch_id={batch_id}")
+            write_batch(result.loaded, f"{work}/tables/{spec.table}", batch_id)
+            write_batch(result.rejected.withColumn("kind", F.lit(spec.kind)),
+                        f"{work}/rejects/{spec.kind}", batch_id)
+        write_batch(ready.select("upload_id"), f"{work}/loaded", batch_id)
 
     run_until_caught_up(uploads_stream.writeStream.outputMode("append").foreachBatch(load_batch)
                         .option("checkpointLocation", f"{work}/checkpoints/uploads"))

@@ -18,7 +18,11 @@ T0 = dt.datetime(2026, 2, 26, 5, 0)
 
 
 def _uploads(spark, files):
-    """files: {upload_id: (kind, [lines])} -> (uploads, upload_lines)."""
+    """files: {upload_id: (kind, [lines])} -> (uploads, upload_lines).
+
+    The file lines in these tests are made up for the test, including the
+    deliberately broken ones.
+    """
     up = [(uid, 1, kind, f"f{uid}.tsv", T0 + dt.timedelta(minutes=uid)) for uid, (kind, _) in files.items()]
     lines = [(uid, i + 1, line) for uid, (_, ls) in files.items() for i, line in enumerate(ls)]
     return (spark.createDataFrame(up, "upload_id long, owner_id long, kind string, file_name string, uploaded_at timestamp"),
