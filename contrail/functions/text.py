@@ -13,9 +13,14 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
-# Leading or trailing runs of Unicode white space or the separators U+001C..U+001F
-# (the characters Python's str.strip removes).
-_EDGE_SPACE = r"(?U)\A[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+\z"
+# The characters Python's str.strip removes: Unicode white space and the
+# separators U+001C..U+001F.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+    "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]"
+_EDGE_SPACE = rf"\A{_WS_CLASS}+|{_WS_CLASS}+\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+(\.0*)?\z"
 _INTEGER_LITERAL = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -27,8 +32,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space; inner spaces stay."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding Unicode white space; inner spaces stay.
+
+    The regular expression only runs when the first or last character is
+    white space, which a set lookup decides; most values skip it.
+    """
+    c = _col(c)
+    edges = F.substring(c, 1, 1).isin(*WHITESPACE) | F.substring(c, -1, 1).isin(*WHITESPACE)
+    return F.when(edges, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
 def norm_label(c: Column | str) -> Column:

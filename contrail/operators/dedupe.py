@@ -45,11 +45,14 @@ def current_tweets(tweets: DataFrame, columns: Sequence[str] | None = None) -> D
 def unique_judgments(judgments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each judgment once; repeated deliveries are identical rows.
 
-    Because copies agree in every column, ``distinct`` over the needed columns
-    is the same as one row per judgment_id.  It runs as a hash aggregate with
-    map-side combining, and filters on any of the columns are pushed below it.
+    Because copies agree in every column, ``distinct`` over a few needed
+    columns is the same as one row per judgment_id; it runs as a hash
+    aggregate with map-side combining and filters on any of the columns are
+    pushed below it.  Wide projections are de-duplicated on the id alone,
+    which avoids hashing every column.
     """
     cols = list(columns or judgments.columns)
     if "judgment_id" not in cols:
         cols.insert(0, "judgment_id")
-    return judgments.select(*cols).distinct()
+    narrow = judgments.select(*cols)
+    return narrow.distinct() if len(cols) <= 6 else narrow.dropDuplicates(["judgment_id"])

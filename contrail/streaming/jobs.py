@@ -8,21 +8,18 @@ resumes from its checkpoints, so no row is counted twice and none is skipped.
   watermark: a copy may arrive any time later) and then aggregated; results
   are small (one row per country, channel, hour or tier) and are written whole
   per batch.
-* Tweets count with the values of their latest crawl.  A stateful operator
-  keyed by tweet_id remembers the latest crawl seen and emits -1/+1 deltas
-  when a newer crawl moves a tweet to another group; the result is the sum of
-  the deltas.
+* Tweets count with the values of their latest crawl.  A streaming
+  aggregation keyed by tweet_id keeps the values of the newest crawl seen and,
+  in update mode, emits them for every tweet a batch touches; the result
+  counts tweets by the values of their last emitted update.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from contrail.functions.sql import strip_sql
 from contrail.functions.text import is_blank, norm_label, strip
 from contrail.operators import crowd
 from contrail.operators.evaluation import accuracy_value
@@ -35,12 +32,11 @@ from contrail.streaming.io import (
     write_batch,
 )
 
-DELTAS = "g1 string, g2 string, delta long"
+LATEST = "k long, g1 string, g2 string, batch_id long"
 
 # Reference SQL (DuckDB) of the final results once every row has arrived.
-STREAM_COUNTRY_COUNTS_SQL = """
-SELECT upper(regexp_replace(country, '^[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+|[\\s\\x{0b}\\x{1c}-\\x{1f}\\x{85}\\p{Z}]+$', '', 'g')) AS country,
-       CAST(count(DISTINCT judgment_id) AS BIGINT) AS count
+STREAM_COUNTRY_COUNTS_SQL = f"""
+SELECT upper({strip_sql('country')}) AS country, CAST(count(DISTINCT judgment_id) AS BIGINT) AS count
 FROM judgments WHERE country IS NOT NULL GROUP BY 1 HAVING country <> ''
 """
 
@@ -66,60 +62,42 @@ SELECT *, CASE WHEN correct_count + incorrect_count > 0
                THEN CAST(correct_count AS DOUBLE) / (correct_count + incorrect_count) * 100
                ELSE 0.0 END AS accuracy FROM c
 """
-LATEST_STATE = "v long, g1 string, g2 string"
 
 
 def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return (work_dir or run_folder(spark, name)).rstrip("/")
 
 
-def _latest_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per tweet: keep the newest crawl; emit -1 for the old group and +1 for the new."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    top = rows.loc[rows["v"].idxmax()]
-    out = []
-    if state.exists:
-        seen_v, old_g1, old_g2 = state.get
-        if int(top["v"]) <= seen_v:
-            return
-        if old_g1 is not None and not pd.isna(old_g1):
-            out.append((old_g1, old_g2, -1))
-    g1 = None if pd.isna(top["g1"]) else top["g1"]
-    g2 = None if pd.isna(top["g2"]) else top["g2"]
-    if g1 is not None:
-        out.append((g1, g2, 1))
-    state.update((int(top["v"]), g1, g2))
-    if out:
-        yield pd.DataFrame(out, columns=["g1", "g2", "delta"])
-
-
-def latest_group_deltas(stream: DataFrame, key: str, version: str, g1: Column,
-                        g2: Column | None = None) -> DataFrame:
-    """+1/-1 deltas of group (g1, g2) as the latest version of each key changes.
-
-    Rows whose g1 is null belong to no group.  State holds one small row per key.
+def latest_values(stream: DataFrame, key: str, version: str, g1: Column,
+                  g2: Column | None = None) -> DataFrame:
+    """Streaming aggregation: each key's group values at its newest version.
+
+    Runs in update mode, so every batch emits the current values of the keys
+    it touched; the state (one small row per key) lives in the state store.
     """
-    rows = stream.select(F.col(key).alias("k"), F.unix_micros(F.col(version)).alias("v"),
-                         g1.cast("string").alias("g1"),
-                         (g2 if g2 is not None else F.lit(None)).cast("string").alias("g2"))
-    return rows.groupBy("k").applyInPandasWithState(
-        _latest_step, DELTAS, LATEST_STATE, "append", GroupStateTimeout.NoTimeout)
+    values = F.struct(g1.cast("string").alias("g1"),
+                      (g2 if g2 is not None else F.lit(None)).cast("string").alias("g2"))
+    return stream.groupBy(key).agg(F.max_by(values, F.col(version)).alias("cur"))
 
 
-def _run_deltas(deltas: DataFrame, work: str) -> None:
-    sink = batch_folder_writer(f"{work}/deltas")
+def _run_latest(latest: DataFrame, key: str, work: str) -> None:
+    sink = batch_folder_writer(f"{work}/latest")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        sink(df.groupBy("g1", "g2").agg(F.sum("delta").alias("delta")), batch_id)
+        sink(df.select(F.col(key).alias("k"), F.col("cur.g1").alias("g1"), F.col("cur.g2").alias("g2"),
+                       F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
 
-    run_until_caught_up(deltas.writeStream.outputMode("append").foreachBatch(write)
-                        .option("checkpointLocation", f"{work}/checkpoints/deltas"))
+    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(write)
+                        .option("checkpointLocation", f"{work}/checkpoints/latest"))
 
 
 def _group_counts(spark: SparkSession, work: str) -> DataFrame:
-    return (all_batches(spark, f"{work}/deltas", DELTAS)
-            .groupBy("g1", "g2").agg(F.sum("delta").alias("count"))
-            .where(F.col("count") > 0))
+    """Count keys by the values of their last emitted update."""
+    history = all_batches(spark, f"{work}/latest", LATEST)
+    current = history.groupBy("k").agg(F.max_by(F.struct("g1", "g2"), "batch_id").alias("cur"))
+    return (current.where(F.col("cur.g1").isNotNull())
+            .groupBy(F.col("cur.g1").alias("g1"), F.col("cur.g2").alias("g2"))
+            .agg(F.count("*").alias("count")))
 
 
 def stream_airline_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -127,7 +105,7 @@ def stream_airline_counts(spark: SparkSession, data_dir: str, work_dir: str | No
     """Distinct tweets per airline of their latest crawl, kept current over a stream."""
     work = _work(spark, work_dir, "stream-airline-counts")
     tweets = stream_table(spark, table_path(data_dir, "tweets"), files_per_batch=files_per_batch)
-    _run_deltas(latest_group_deltas(tweets, "tweet_id", "crawled_at", F.col("airline")), work)
+    _run_latest(latest_values(tweets, "tweet_id", "crawled_at", F.col("airline")), "tweet_id", work)
     return _group_counts(spark, work).select(F.col("g1").alias("airline"), F.col("count").cast("long"))
 
 
@@ -138,10 +116,9 @@ def stream_top_reasons(spark: SparkSession, data_dir: str, work_dir: str | None
     tweets = stream_table(spark, table_path(data_dir, "tweets"), files_per_batch=files_per_batch)
     counted = ((norm_label("airline_sentiment") == "negative") & F.col("airline").isNotNull()
                & ~is_blank("negative_reason"))
-    deltas = latest_group_deltas(tweets, "tweet_id", "crawled_at",
-                                 F.when(counted, F.col("airline")),
-                                 F.when(counted, strip("negative_reason")))
-    _run_deltas(deltas, work)
+    latest = latest_values(tweets, "tweet_id", "crawled_at",
+                           F.when(counted, F.col("airline")), F.when(counted, strip("negative_reason")))
+    _run_latest(latest, "tweet_id", work)
     counts = _group_counts(spark, work).select(
         F.col("g1").alias("airline"), F.col("g2").alias("reason"), F.col("count").cast("long"))
     ranked = Window.partitionBy("airline").orderBy(F.desc("count"), F.asc("reason"))
