@@ -64,13 +64,31 @@ class ResultStore:
         version = versions[-1] if versions else 1
         df.write.mode("append").parquet(self._version_path(table, version))
 
-    def replace(self, table: str, df: DataFrame) -> int:
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the next version of ``table``; returns its number."""
         versions = self._versions(table)
         version = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self._version_path(table, version))
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._version_path(table, version))
         return version
 
+    def read_partition(self, table: str, column: str, value: str) -> DataFrame:
+        """One partition folder of the current version (empty if it has no rows)."""
+        base = self.current_path(table)
+        fs, p = self._fs_path(f"{base}/{column}={value}")
+        if fs.exists(p):
+            return self.spark.read.parquet(f"{base}/{column}={value}")
+        schema = self.spark.read.parquet(base).drop(column).schema
+        return self.spark.createDataFrame([], schema)
+
+    def current_path(self, table: str) -> str:
+        versions = self._versions(table)
+        if not versions:
+            raise FileNotFoundError(f"no stored table {table} under {self.root}")
+        return self._version_path(table, versions[-1])
+
     # -- ids -------------------------------------------------------------
     def issued(self, table: str) -> int:
         """Highest id ever issued for ``table`` (0 when none)."""
