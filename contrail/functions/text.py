@@ -42,6 +42,11 @@ def strip(c: Column | str) -> Column:
     return F.when(edges, F.regexp_replace(c, _EDGE_SPACE, "")).otherwise(c)
 
 
+def strip_once(c: Column | str) -> Column:
+    """``strip`` for nested expressions: one regular expression, input used once."""
+    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+
+
 def norm_label(c: Column | str) -> Column:
     """Trimmed and lower-cased label, for comparing sentiments."""
     return F.lower(strip(c))
@@ -60,8 +65,12 @@ def null_if_missing(c: Column | str) -> Column:
 
 
 def clean_value(c: Column | str) -> Column:
-    """Drop every double quote, then strip white space (null stays null)."""
-    return strip(F.regexp_replace(_col(c), '"', ""))
+    """Drop every double quote, then strip white space (null stays null).
+
+    Written as two chained replacements that each use their input once, so
+    nesting it inside lookups keeps expressions (and generated code) small.
+    """
+    return F.regexp_replace(F.regexp_replace(_col(c), '"', ""), _EDGE_SPACE, "")
 
 
 def is_whole_number(c: Column | str) -> Column:

@@ -14,61 +14,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.text import (
-    clean_value, decimal_4, is_decimal_number, is_whole_number, null_if_missing, strip,
+    clean_value, decimal_4, is_decimal_number, is_whole_number, null_if_missing, strip_once,
     whole_number,
 )
 from contrail.schemas import Field, ResultKind
 from contrail.session import ensure_checkpoint_dir
 
 
-def cleaned_cells(parsed: DataFrame, cleaned: bool = True) -> DataFrame:
-    """Add ``names`` and ``values`` arrays: missing markers become null and, for
-    cleaned files, every double quote is removed and the edges are stripped."""
-    values = F.transform(
-        F.sequence(F.lit(1), F.size("header")),
-        lambda i: F.try_element_at(F.col("fields"), i))
-    if cleaned:
-        names = F.transform("header", clean_value)
-        values = F.transform(values, lambda v: clean_value(null_if_missing(v)))
-    else:
-        names = F.col("header")
-        values = F.transform(values, null_if_missing)
-    return parsed.withColumn("names", names).withColumn("values", values)
+def header_names(cleaned: bool = True) -> Column:
+    """The file's header names, cleaned (quotes removed, edges stripped) or as read."""
+    return F.col("clean_header") if cleaned else F.col("header")
+
 
+def has_header(name: str, cleaned: bool = True) -> Column:
+    return F.array_contains(header_names(cleaned), F.lit(name))
 
-def named(name: str) -> Column:
-    """The cell under header ``name`` (first such column), null if absent."""
-    pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("values"), F.greatest(pos, F.lit(1))))
 
+def cell(name: str, cleaned: bool = True) -> Column:
+    """The value under header ``name`` (first such column) of a parsed line.
 
-def has_header(name: str) -> Column:
-    return F.array_contains(F.col("names"), F.lit(name))
+    Missing-value markers become null; cleaned files also lose every double
+    quote and their edge white space.  Only the looked-up cell is cleaned.
+    """
+    pos = F.array_position(header_names(cleaned), F.lit(name)).cast("int")
+    raw = F.when(pos > 0, F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
+    value = null_if_missing(raw)
+    return clean_value(value) if cleaned else value
 
 
 def filter_rows(rows: DataFrame, column: str | None, value: str | None) -> tuple[DataFrame, DataFrame]:
-    """Keep lines whose cell under ``column`` equals ``value`` exactly.
+    """Keep lines whose cleaned cell under ``column`` equals ``value`` exactly.
 
     Both arguments are stripped; a blank column keeps everything.  Returns the
     kept rows and the files lacking the column (which keep nothing).
     """
     column = (column or "").strip()
     value = (value or "").strip()
-    files = rows.select("upload_id", "names").dropDuplicates(["upload_id"])
+    files = rows.select("upload_id", "clean_header").dropDuplicates(["upload_id"])
     if not column:
         return rows, files.limit(0).select("upload_id")
     lacking = files.where(~has_header(column)).select("upload_id")
-    kept = rows.where(has_header(column) & (named(column) == F.lit(value)))
+    kept = rows.where(has_header(column) & (cell(column) == F.lit(value)))
     return kept, lacking
 
 
 def _number_text(c: Column, cleaned: bool) -> Column:
     # uncleaned files keep the field as read; a number may still carry edge spaces
-    return c if cleaned else strip(c)
+    return c if cleaned else strip_once(c)
 
 
 def convert(field: Field, cleaned: bool) -> Column:
-    raw = named(field.header)
+    raw = cell(field.header, cleaned)
     if field.kind == "string":
         return raw
     text = _number_text(raw, cleaned)
@@ -79,7 +75,7 @@ def convert(field: Field, cleaned: bool) -> Column:
 
 def problem(field: Field, cleaned: bool) -> Column:
     """Why the cell of a numeric field would be rejected, or null."""
-    raw = named(field.header)
+    raw = cell(field.header, cleaned)
     text = _number_text(raw, cleaned)
     ok = is_decimal_number(text) if field.kind == "decimal" else is_whole_number(text)
     return (F.when(raw.isNull(), "missing_value")
@@ -102,16 +98,16 @@ def stage(parsed: DataFrame, kind: ResultKind, where: tuple[str, str] | None = N
     passed, first problem) and that table is checkpointed, so the stored rows,
     the rejects and the skipped files all come from a single parse.
     """
-    rows = cleaned_cells(parsed, kind.cleaned)
+    rows = parsed
     has_all = F.lit(True)
     for f in kind.fields:
-        has_all = has_all & has_header(f.header)
+        has_all = has_all & has_header(f.header, kind.cleaned)
     column = value = None
     if where and kind.cleaned:
         column, value = (where[0] or "").strip(), (where[1] or "").strip()
     if column:
         filter_known = has_header(column)
-        passes = filter_known & (named(column) == F.lit(value))
+        passes = filter_known & (cell(column) == F.lit(value))
     else:
         filter_known = F.lit(True)
         passes = F.lit(True)

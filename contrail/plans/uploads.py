@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import uploads as ops
 from contrail.operators.ids import number_rows
-from contrail.operators.loading import cleaned_cells, filter_rows
+from contrail.operators.loading import filter_rows
 from contrail.operators.owners import attach_owner as stamp_owner
 from contrail.operators.owners import get_or_create, username_clashes
 from contrail.operators.upkeep import delete_requested
@@ -66,7 +66,7 @@ def clean_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filtered(spark: SparkSession, data_dir: str, column: str, value: str) -> tuple[DataFrame, DataFrame]:
-    rows = cleaned_cells(_parsed(spark, data_dir).where("readable"), cleaned=True)
+    rows = _parsed(spark, data_dir).where("readable")
     return filter_rows(rows, column, value)
 
 
@@ -91,7 +91,7 @@ def _task4_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task 4 fields converted to the stored types, with an ``ok`` flag."""
-    return ops.conform_channel_trust(_task4_parsed(spark, data_dir)).drop("names")
+    return ops.conform_channel_trust(_task4_parsed(spark, data_dir)).drop("header")
 
 
 def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

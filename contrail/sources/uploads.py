@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contrail.functions.text import clean_value
 from contrail.operators.ids import number_rows
 
 
@@ -56,26 +57,28 @@ def file_layout(lines: DataFrame) -> DataFrame:
         F.when(quoted, F.col("max_quoted")).otherwise(F.col("max_plain")).alias("max_fields"),
     ).withColumn(
         "readable",
-        F.col("header").isNotNull() & (F.col("max_fields") <= F.size("header")))
+        F.col("header").isNotNull() & (F.col("max_fields") <= F.size("header"))
+    ).withColumn("clean_header", F.transform("header", clean_value))
 
 
 def parse_lines(lines: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header: one row per non-blank line after it.
 
-    Columns: upload_id, line_no, dialect, readable, header, fields (padded with
-    nulls to the header's length; longer lines keep all their fields),
-    n_fields.
+    Columns: upload_id, line_no, dialect, readable, header, clean_header (the
+    header names without quotes and edge white space, cleaned once per file),
+    fields (padded with nulls to the header's length; longer lines keep all
+    their fields), n_fields.
     """
     layout = layout if layout is not None else file_layout(lines)
     body = _body(F.col("line"))
     data = lines.select("upload_id", "line_no", body.alias("body")).where(F.col("body") != "")
     joined = data.join(layout, "upload_id").where(F.col("line_no") > F.col("header_line_no"))
     text = F.when(F.col("dialect") == "quoted", _unquote(F.col("body"))).otherwise(F.col("body"))
-    split = joined.select("upload_id", "line_no", "dialect", "readable", "header",
+    split = joined.select("upload_id", "line_no", "dialect", "readable", "header", "clean_header",
                           _split(text).alias("raw"))
     padded = F.transform(F.sequence(F.lit(1), F.greatest(F.size("header"), F.size("raw"))),
                          lambda i: F.try_element_at(F.col("raw"), i))
-    return split.select("upload_id", "line_no", "dialect", "readable", "header",
+    return split.select("upload_id", "line_no", "dialect", "readable", "header", "clean_header",
                         padded.alias("fields"), F.size("raw").alias("n_fields"))
 
 
