@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,17 +42,17 @@ def current_tweets(tweets: DataFrame, columns: Sequence[str] | None = None) -> D
     return latest_per_key(tweets, "tweet_id", "crawled_at", columns)
 
 
-def unique_judgments(judgments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def unique_judgments(judgments: DataFrame, columns: Sequence[str] | None = None,
+                     where: Column | None = None) -> DataFrame:
     """Each judgment once; repeated deliveries are identical rows.
 
-    Because copies agree in every column, ``distinct`` over a few needed
-    columns is the same as one row per judgment_id; it runs as a hash
-    aggregate with map-side combining and filters on any of the columns are
-    pushed below it.  Wide projections are de-duplicated on the id alone,
-    which avoids hashing every column.
+    Because copies agree in every column, a row filter gives the same result
+    before or after de-duplication; ``where`` is applied first, so it reaches
+    the Parquet scan and fewer rows are shuffled.  De-duplicating on the id
+    alone (sort-based) measured faster than hashing every column.
     """
     cols = list(columns or judgments.columns)
     if "judgment_id" not in cols:
         cols.insert(0, "judgment_id")
-    narrow = judgments.select(*cols)
-    return narrow.distinct() if len(cols) <= 6 else narrow.dropDuplicates(["judgment_id"])
+    rows = judgments if where is None else judgments.where(where)
+    return rows.select(*cols).dropDuplicates(["judgment_id"])

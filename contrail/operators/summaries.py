@@ -67,9 +67,10 @@ def country_counts(judgments: DataFrame) -> DataFrame:
 
 def trusted_scores(judgments: DataFrame) -> DataFrame:
     """Judgments counted once with a channel and a trust score in [0, 1]."""
-    return (unique_judgments(judgments, ["judgment_id", "channel", "trust"])
-            .where(F.col("channel").isNotNull() & F.col("trust").isNotNull()
-                   & (F.col("trust") >= 0) & (F.col("trust") <= 1)))
+    return unique_judgments(
+        judgments, ["judgment_id", "channel", "trust"],
+        where=F.col("channel").isNotNull() & F.col("trust").isNotNull()
+        & (F.col("trust") >= 0) & (F.col("trust") <= 1))
 
 
 _SCALE = 10000

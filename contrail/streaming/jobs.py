@@ -125,9 +125,14 @@ def stream_top_reasons(spark: SparkSession, data_dir: str, work_dir: str | None
     return counts.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
 
-def _unique_judgments(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, "judgments"),
-                        files_per_batch=files_per_batch).dropDuplicates(["judgment_id"])
+def _unique_judgments(spark: SparkSession, data_dir: str, files_per_batch: int | None,
+                      where: Column | None = None) -> DataFrame:
+    """Judgments once per id.  Copies are identical, so ``where`` is applied
+    before the de-duplication and only ids that pass are kept in state."""
+    stream = stream_table(spark, table_path(data_dir, "judgments"), files_per_batch=files_per_batch)
+    if where is not None:
+        stream = stream.where(where)
+    return stream.dropDuplicates(["judgment_id"])
 
 
 def _run_complete(agg: DataFrame, work: str, name: str) -> None:
@@ -140,10 +145,8 @@ def stream_country_counts(spark: SparkSession, data_dir: str, work_dir: str | No
                           files_per_batch: int | None = None) -> DataFrame:
     """Distinct judgments per country code over a stream; late rows still count."""
     work = _work(spark, work_dir, "stream-country-counts")
-    agg = (_unique_judgments(spark, data_dir, files_per_batch)
-           .select(country_code("country").alias("country"))
-           .where(F.col("country").isNotNull())
-           .groupBy("country").agg(F.count("*").alias("count")))
+    agg = (_unique_judgments(spark, data_dir, files_per_batch, where=country_code("country").isNotNull())
+           .groupBy(country_code("country").alias("country")).agg(F.count("*").alias("count")))
     _run_complete(agg, work, "counts")
     return latest_batch(spark, f"{work}/counts", "country string, count long")
 
@@ -152,9 +155,9 @@ def stream_channel_trust_moments(spark: SparkSession, data_dir: str, work_dir: s
                                  files_per_batch: int | None = None) -> DataFrame:
     """Running size, mean, population deviation, min and max of trust per channel."""
     work = _work(spark, work_dir, "stream-channel-trust")
-    agg = (_unique_judgments(spark, data_dir, files_per_batch)
-           .where(F.col("channel").isNotNull() & F.col("trust").isNotNull()
-                  & (F.col("trust") >= 0) & (F.col("trust") <= 1))
+    usable = (F.col("channel").isNotNull() & F.col("trust").isNotNull()
+              & (F.col("trust") >= 0) & (F.col("trust") <= 1))
+    agg = (_unique_judgments(spark, data_dir, files_per_batch, where=usable)
            .groupBy("channel").agg(
                F.count("*").alias("sample_size"), F.avg("trust").alias("mean"),
                F.stddev_pop("trust").alias("stddev"), F.min("trust").alias("min"),
@@ -168,8 +171,8 @@ def stream_hourly_channel_judgments(spark: SparkSession, data_dir: str, work_dir
                                     files_per_batch: int | None = None) -> DataFrame:
     """Judgments per channel per UTC hour of submission; rows arriving days late still count."""
     work = _work(spark, work_dir, "stream-hourly-channel")
-    agg = (_unique_judgments(spark, data_dir, files_per_batch)
-           .where(F.col("channel").isNotNull() & F.col("created_at").isNotNull())
+    agg = (_unique_judgments(spark, data_dir, files_per_batch,
+                             where=F.col("channel").isNotNull() & F.col("created_at").isNotNull())
            .groupBy(F.window("created_at", "1 hour").alias("w"), "channel")
            .agg(F.count("*").alias("judgments"))
            .select(F.col("w.start").alias("window_start"), "channel", "judgments"))
