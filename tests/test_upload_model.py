@@ -85,3 +85,26 @@ def test_rejects_cover_every_bad_line(spark, data):
     for key in rejected:
         assert problems[key] in ("missing_value", "not_a_number", "missing_column")
     assert all(r.problem in ("too_many_fields", "missing_column", "missing_value", "not_a_number") for r in got)
+
+
+def test_conform_types_and_defaults(spark, data):
+    from contrail.schemas import KINDS
+    data_dir, uploads, files = data
+    spec = KINDS["task4"]
+    parsed = M.parse({u: ls for u, ls in files.items() if uploads[u]["kind"] == "task4"})
+    conformed, defaulted = [], []
+    for uid, f in parsed.items():
+        if not f["readable"]:
+            continue
+        for no, fields in f["data"]:
+            vals = {}
+            for i, name in reversed(list(enumerate(f["header"]))):
+                vals[name] = M.missing(fields[i] if i < len(fields) else None)
+            row = [M._convert(fl, vals.get(fl.header), False) for fl in spec.fields]
+            ok = all(v is not None for fl, v in zip(spec.fields, row) if fl.numeric)
+            conformed.append((uid, no, *row, ok))
+            defaulted.append((uid, no, *[
+                v if (not fl.numeric or fl.header in f["header"]) else 0
+                for fl, v in zip(spec.fields, row)]))
+    assert normalise(jobs.conform_types(spark, data_dir).collect()) == normalise(conformed)
+    assert normalise(jobs.apply_defaults(spark, data_dir).collect()) == normalise(defaulted)
