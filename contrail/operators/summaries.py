@@ -197,7 +197,9 @@ def daily_complaints(tweets: DataFrame) -> DataFrame:
     current = current_tweets(tweets, ["tweet_id", "crawled_at", "airline", "airline_sentiment", "created_at"])
     return (current.where(F.col("airline").isNotNull() & (norm_label("airline_sentiment") == "negative")
                           & F.col("created_at").isNotNull())
-            .groupBy("airline", F.to_date("created_at").alias("day"))
+            # the UTC day from epoch seconds, whatever the session time zone
+            .groupBy("airline", F.date_from_unix_date(F.floor(F.unix_seconds("created_at") / 86400).cast("int"))
+                     .alias("day"))
             .agg(F.count("*").alias("complaints")))
 
 
