@@ -19,3 +19,14 @@ def test_numbering_is_consecutive_and_ordered(spark, n, parts, start):
     assert [r.seq for r in got] == list(range(start + 1, start + n + 1))
     keys = [(r.g, r.k, r.u) for r in got]
     assert keys == sorted(keys)
+
+
+def test_numbering_with_one_dominant_group(spark):
+    n = 20000
+    df = spark.range(n).select(F.when(F.col("id") % 10 == 0, F.col("id") % 3).otherwise(F.lit(99)).alias("g"),
+                               F.col("id").alias("u")).repartition(13)
+    got = number_rows(df, ["g", "u"], name="seq")
+    stats = got.agg(F.min("seq"), F.max("seq"), F.count_distinct("seq")).first()
+    assert tuple(stats) == (1, n, n)
+    hot = got.where("g = 99").agg(F.min("seq"), F.max("seq")).first()
+    assert hot[1] - hot[0] + 1 == got.where("g = 99").count()
