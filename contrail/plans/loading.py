@@ -89,6 +89,21 @@ def write_load_report(store: ResultStore, kind: str, result: LoadResult) -> None
     store.replace(f"{table}_skipped_files", result.skipped_files)
 
 
+def import_files(spark: SparkSession, path: str, kind: str, owners: DataFrame, store: ResultStore,
+                 where: tuple[str, str] | None = None, username: str = DEFAULT_OWNER,
+                 dry_run: bool = False) -> LoadResult:
+    """Load tab-separated files under ``path`` (a file, folder or glob) as uploads of ``kind``.
+
+    Each file is one load, taken in order of modification time then path.
+    """
+    from contrail.sources.uploads import read_text_files, uploads_from_files
+
+    lines = read_text_files(spark, path)
+    uploads = uploads_from_files(lines, kind, owner_id=0)
+    return import_results(uploads, lines.select("upload_id", "line_no", "line"), owners, kind, store,
+                          where, username, dry_run)
+
+
 def _load(spark: SparkSession, data_dir: str, kind: str, store_root: str | None = None,
           where: tuple[str, str] | None = None, report: bool = True) -> LoadResult:
     store = ResultStore(spark, store_root or run_folder(spark, "store"))

@@ -122,7 +122,7 @@ def preview(lines: DataFrame, n: int = 5) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as (upload_id, file_name, line_no, line), numbered per file.
+    """Text files as (upload_id, file_name, modified_at, line_no, line), numbered per file.
 
     Line order comes from the file, the split offset and the reading order
     within a split; files are numbered in path order.
@@ -130,11 +130,22 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_modification_time").alias("modified_at"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("seq")))
     numbered = number_rows(raw, ["file_name", "block", "seq"], name="row")
     files = numbered.groupBy("file_name").agg(F.min("row").alias("first_row"))
+    # one row per file: a small table
     files = files.withColumn("upload_id", F.row_number().over(Window.orderBy("file_name")).cast("long"))
     return numbered.join(files, "file_name").select(
-        "upload_id", "file_name",
+        "upload_id", "file_name", "modified_at",
         (F.col("row") - F.col("first_row") + 1).cast("int").alias("line_no"), "line")
+
+
+def uploads_from_files(lines: DataFrame, kind: str, owner_id: int) -> DataFrame:
+    """An uploads table for files read with ``read_text_files``: one upload of
+    ``kind`` per file, uploaded when the file was last modified."""
+    return (lines.groupBy("upload_id").agg(F.first("file_name").alias("file_name"),
+                                         F.first("modified_at").alias("uploaded_at"))
+            .select("upload_id", F.lit(owner_id).cast("long").alias("owner_id"),
+                    F.lit(kind).alias("kind"), "file_name", "uploaded_at"))

@@ -86,3 +86,17 @@ def test_streamed_uploads_load_like_the_batch_jobs(spark, sf001):
             "task3": loading.import_country_counts, "task4": loading.import_channel_trust,
             "task5_low": loading.import_predictions_low, "task5_high": loading.import_predictions_high}
     assert got == {k: job(spark, sf001).count() for k, job in jobs.items()}
+
+
+def test_published_file_loads_back_through_the_file_loader(spark, sf001):
+    from contrail.plans.loading import import_files
+    from contrail.sources.store import ResultStore
+    out = f"{shared_root(spark)}/test-files-{uuid.uuid4().hex[:8]}"
+    published = tasks.task3_country_counts(spark, sf001, out_dir=out)
+    owners = spark.createDataFrame([(4, "default_user")], "owner_id long, username string")
+    store = ResultStore(spark, f"{out}/store")
+    result = import_files(spark, f"{out}/Task_3.tsv", "task3", owners, store)
+    stored = result.stored.orderBy("id").collect()
+    want = published.orderBy("position").collect()
+    assert [(r.id, r.user_id, r.country, r["count"]) for r in stored] == [
+        (i + 1, 4, w.country, w["count"]) for i, w in enumerate(want)]
