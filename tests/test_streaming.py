@@ -66,3 +66,18 @@ def test_dedupe_sink_writes_each_judgment_once_across_restarts(spark, sf001):
     out = S.stream_dedupe_judgments(spark, root, work_dir=work)
     distinct = spark.read.parquet(f"{sf001}/judgments.parquet").select("judgment_id").distinct().count()
     assert out.count() == distinct == out.select("judgment_id").distinct().count()
+
+
+def test_quarantine_waits_for_tweets_that_arrive_later(spark, sf001):
+    from contrail.operators import crowd
+    root, tweet_parts = _split_source(spark, sf001, "tweets", 2, "retweet_count")
+    _add(tweet_parts[0], root, "tweets", 0)
+    spark.read.parquet(f"{sf001}/judgments.parquet").write.parquet(f"{root}/judgments.parquet/part=0")
+    work = f"{root}/work"
+    early = S.stream_quarantine_judgments(spark, root, work_dir=work)
+    _add(tweet_parts[1], root, "tweets", 1)
+    final = S.stream_quarantine_judgments(spark, root, work_dir=work)
+    batch = crowd.quarantine_rows(crowd.judgment_problems(
+        spark.read.parquet(f"{sf001}/judgments.parquet"), spark.read.parquet(f"{sf001}/tweets.parquet")))
+    assert normalise(final.collect()) == normalise(batch.collect())
+    assert early.where("problem = 'unknown_tweet'").count() > final.where("problem = 'unknown_tweet'").count()
