@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-PIECES_KEPT = 1_000_000  # about 200 MB in a worker; the table starts anew beyond that
+PIECES_KEPT = 500_000  # about 100 MB in a worker; beyond that the newer half goes, as frequent pieces come early
+
+
+def keep_older_half(table: dict) -> None:
+    older = list(islice(table.items(), len(table) // 2))
+    table.clear()
+    table.update(older)
 
 
 class IdRuns(dict):
@@ -17,10 +24,6 @@ class IdRuns(dict):
     def __init__(self, ids_of: Callable[[str], list[int]]):
         super().__init__()
         self.ids_of = ids_of
-        self.start_over()
-
-    def start_over(self) -> None:
-        self.clear()
         self.flat, self.starts, self.lengths = array("I"), array("q"), array("q")
 
     def __missing__(self, piece: str) -> int:
@@ -41,7 +44,8 @@ class IdRuns(dict):
         ids = flat[np.repeat(skipped, lengths) + np.arange(len(slots) and ends[-1])]
         del flat  # a view would keep the table from growing
         if len(self) > PIECES_KEPT:
-            self.start_over()
+            keep_older_half(self)
+            del self.flat[self.starts[len(self)]:], self.starts[len(self):], self.lengths[len(self):]
         return ids, ends
 
 
@@ -49,14 +53,13 @@ class ByteMerger:
     """Token ids of one pre-token by a byte-level tokenizer file's merges."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.ascii = str.maketrans({chr(b): self.spelled(chr(b)) for b in range(128)})
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters: dict[int, str] = {}  # the printable letter that stands for each byte
+        for point in (*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x10000)):
+            self.letters.update(zip(chr(point).encode(), spelled(chr(point))[0][0], strict=True))
         self.merge = tokenizer.model.tokenize
 
-    def spelled(self, piece: str) -> str:
-        """The piece with a printable letter for each of its bytes."""
-        return self.letters.pre_tokenize_str(piece)[0][0]
-
     def __call__(self, piece: str) -> list[int]:
-        letters = piece.translate(self.ascii) if piece.isascii() else self.spelled(piece)
-        return [t.id for t in self.merge(letters)]
+        if not (piece.isascii() and piece.isalpha()):  # plain letters stand for themselves
+            piece = piece.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.merge(piece)]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm.id_runs import PIECES_KEPT, ByteMerger
+from contrail.llm.id_runs import PIECES_KEPT, ByteMerger, keep_older_half
 from contrail.llm.pre_tokens import pre_tokens
 
 
@@ -51,7 +51,7 @@ class PieceSizes(dict):
                 times = Counter(pieces[start:end])
                 totals[owners[number]] += sum(map(mul, map(self.__getitem__, times), times.values()))
             if len(self) > PIECES_KEPT:
-                self.clear()
+                keep_older_half(self)
         return totals
 
 

@@ -57,6 +57,8 @@ class WordTokens:
         self.words = IdRuns(self.ids_of)
 
     def ids_of(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return self.merged(word.lower())
         if not word:
             return []
         if not word.isascii() and max(word) >= "\u0130" or not self.marks.isdisjoint(word):
