@@ -34,8 +34,7 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import stored
 
 GRAM = 32
-BATCH = 1 << 22  # bytes of text in one suffix array
-SHARDS = 1 << 10  # key ranges that the arrays are cut into
+BATCH = 1 << 21  # bytes of text in one suffix array
 SUFFIX = np.dtype([("start", "u8"), ("more", "u8"), ("doc", "i8"), ("text", "i4"), ("at", "i4"), ("span", "i4")])
 MARKS = "doc long, text int, begin int, end int, start long"
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +47,7 @@ def powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     base = 0xD1342543DE82EF95
     tables = []
     for factor in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(2 * BATCH, factor, np.uint64)
+        steps = np.full(BATCH + (1 << 16), factor, np.uint64)
         steps[0] = 1
         tables.append(np.multiply.accumulate(steps))
     return values, tables[0], tables[1]
@@ -170,7 +169,7 @@ def planes(rows: np.ndarray) -> bytes:
 
 def from_planes(data: bytes) -> np.ndarray:
     flat = np.frombuffer(data, np.uint8).reshape(SUFFIX.itemsize, -1)
-    return np.ascontiguousarray(flat.T).ravel().view(SUFFIX)
+    return flat.T.copy().ravel().view(SUFFIX)
 
 
 def text_parts(batches: Iterator[pd.DataFrame], length: int) -> Iterator[list[tuple[int, int, int, bytes]]]:
@@ -211,17 +210,19 @@ def keyed(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """(doc, text, begin, end): stretches of bytes that repeat earlier ones; they may overlap."""
     packet = "shard int, rows binary"
+    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = np.uint64(-(-(1 << 64) // shards))  # of a shard's key range
 
     def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for parts in text_parts(batches, length):
             marks: list[np.ndarray] = []
             rows = merged([suffix_rows(parts, length)], marks)
-            shards = np.searchsorted(rows["start"], np.arange(SHARDS, dtype=np.uint64) << np.uint64(54))
-            cuts = [(s, r) for s, r in enumerate(np.split(rows, shards[1:])) if len(r)]
+            starts = np.searchsorted(rows["start"], np.arange(1, shards, dtype=np.uint64) * width)
+            cuts = [(s, r) for s, r in enumerate(np.split(rows, starts)) if len(r)]
             # marks found already pass through any shard; a span below zero tells them apart
             for found in marks:
                 found["span"] *= -1
-                cuts.append((int(found["start"][0] >> np.uint64(54)) if len(found) else 0, found))
+                cuts += [(int(found["start"][0] // width), found)] if len(found) else []
             yield pd.DataFrame({"shard": [s for s, _ in cuts], "rows": [planes(r) for _, r in cuts]})
 
     def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
