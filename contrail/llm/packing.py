@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import stored
+from contrail.llm.storage import small_batches, stored
 from contrail.llm.word_tokens import encoded
 
 PIECES_PER_SHARD = 32_768
@@ -40,6 +40,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                 sums.append([zlib.crc32(ids[a:a + capacity].tobytes()) for a in range(0, len(ids), capacity)])
             yield pd.DataFrame({"n_tokens": sizes, "sums": sums})
 
+    small_batches(docs.sparkSession)
     tokens = docs.select("doc_id", F.pandas_udf(cut, "n_tokens long, sums array<long>")("text").alias("t"))
     pieces = tokens.select("doc_id", F.col("t.n_tokens"), F.posexplode("t.sums").alias("piece", "ids_crc32"))
     start = F.col("piece").cast("long") * capacity

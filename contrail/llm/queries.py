@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import (byte_bpe, chat, neighbours, packing, quality_rules, simhash, suffix_dedup, token_counts,
                           token_files, url_rules)
+from contrail.llm.storage import small_batches
 from contrail.session import run_folder
 from contrail.sources.tables import read_table
 
@@ -76,6 +77,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of what they decode to."""
+    small_batches(spark)
     ranks = tokenizer_file(BYTE_RANKS)
     ids = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("ids"))
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from contrail.llm.components import components
-from contrail.llm.storage import stored
+from contrail.llm.storage import small_batches, stored
 
 VARIANTS_PER_GROUP = 4_000_000  # what one group is meant to spell out, about 100 MB
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying by it loses nothing
@@ -60,6 +60,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
+    small_batches(docs.sparkSession)
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                        F.pandas_udf(of_texts, LongType())("text").alias("bits"))
 

@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.storage import stored
+from contrail.llm.storage import small_batches, stored
 
 GRAM = 32
 BATCH = 1 << 21  # bytes of text in one suffix array
@@ -209,6 +209,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """(doc, text, begin, end): stretches of bytes that repeat earlier ones; they may overlap."""
+    small_batches(docs.sparkSession)
     packet = "shard int, rows binary"
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = np.uint64(-(-(1 << 64) // shards))  # of a shard's key range

@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 from contrail.llm.id_runs import PIECES_KEPT, ByteMerger, keep_older_half
 from contrail.llm.pre_tokens import pre_tokens
+from contrail.llm.storage import small_batches
 
 
 class PieceSizes(dict):
@@ -71,6 +72,7 @@ def token_count(text: Column, path: str) -> Column:
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for every document."""
+    small_batches(docs.sparkSession)
     return docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         token_count(F.col("text"), tokenizer).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)

@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.storage import small_batches
 from contrail.llm.word_tokens import encoded
 
 BLOCK = 128
@@ -116,6 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         if runs:
             yield segment()
 
+    small_batches(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(segments, SCHEMA).write.parquet(path)
@@ -141,5 +143,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = totals.select("part", F.expr("sum(n) over (order by part) - n").alias("before"))
     rows = files.mapInArrow(documents, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return rows.join(before, "part").select(
+    return rows.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from contrail.llm.id_runs import ByteMerger, IdRuns
 
 UNUSUAL = re.compile("[<\u0130-\U0010ffff]").search  # one may change how its neighbours are read
-LAST_MARK = re.compile(r"(?<=[^\W_])([,.])(?=[ \n])").sub  # "word," is read as "word" and ","
+DOUBLED = re.compile(r"[\W_][,.] ").search  # a mark that is read together with the one before it
 CHUNK = 1 << 20  # characters of a text in memory as words at a time
 
 
@@ -70,8 +70,11 @@ class WordTokens:
         parts = []
         for part in chunks(text):
             if not UNUSUAL(part):
-                part = LAST_MARK(r" \1", part.lower())  # fewer distinct words, same ids
-            parts.append(self.words.joined(part.replace("\n", " ").split(" "))[0])
+                part = part.lower()
+            part = part.replace("\n", " ")
+            if not DOUBLED(part):  # "word," is read as "word" and ",": fewer distinct words, same ids
+                part = part.replace(", ", " , ").replace(". ", " . ")
+            parts.append(self.words.joined(part.split(" "))[0])
         return np.concatenate(parts)
 
 
