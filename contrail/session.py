@@ -2,12 +2,13 @@
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
 The cluster names it in ``spark.checkpoint.dir``; when that is unset the
-session's ``spark.sql.warehouse.dir`` is used instead.  Nothing here falls back
-to a machine-local temporary folder.
+session's ``spark.sql.warehouse.dir`` is used instead, but only in local mode: on
+a cluster that folder may exist on one machine alone, so the job stops.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,10 +51,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for job output: the checkpoint folder, else the warehouse."""
+    """Shared folder for job output: the checkpoint folder, or in local mode the warehouse."""
     found = checkpoint_dir(spark)
     if found:
         return found.rstrip("/")
+    if not re.match(r"local($|\[)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

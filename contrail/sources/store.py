@@ -91,16 +91,14 @@ class ResultStore:
 
     # -- ids -------------------------------------------------------------
     def issued(self, table: str) -> int:
-        """Highest id ever issued for ``table`` (0 when none)."""
+        """Highest id ever issued for ``table`` (0 when none).
+
+        Rows count as well as recorded marks: a load that stopped after
+        appending has not recorded its mark yet.
+        """
         fs, p = self._fs_path(f"{self.root}/_ids/{table}")
-        if fs.exists(p):
-            row = self.spark.read.parquet(f"{self.root}/_ids/{table}").agg(F.max("issued")).first()
-            if row and row[0] is not None:
-                return int(row[0])
-        if self.exists(table):
-            row = self.read(table).agg(F.max("id")).first()
-            return int(row[0] or 0)
-        return 0
+        row = self.spark.read.parquet(f"{self.root}/_ids/{table}").agg(F.max("issued")).first() if fs.exists(p) else None
+        return max(int(row[0] or 0) if row else 0, self.largest_id(table))
 
     def record_issued(self, table: str, value: int) -> None:
         """Add a high-water mark; the largest one recorded counts."""

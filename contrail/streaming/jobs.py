@@ -16,6 +16,8 @@ resumes from its checkpoints, so no row is counted twice and none is skipped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,6 @@ from contrail.sources.tables import table_path
 from contrail.sources.store import ResultStore
 from contrail.streaming.io import (
     all_batches, appended, batch_folder_writer, latest_batch, run_until_caught_up, stream_table,
-    write_batch,
 )
 
 LATEST = "k long, g1 string, g2 string, batch_id long"
@@ -239,52 +240,32 @@ def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None
                         files_per_batch: int | None = None) -> DataFrame:
     """Load uploaded files as they arrive, each kind into its stored table.
 
-    Upload lines stream into a staging sink first; an upload's row is its
-    commit marker, so an upload is loaded in the batch where its row arrives
-    (or a later one, if none of its lines had arrived yet).  Every batch writes
-    its stored rows, rejects and the ids of the uploads it loaded into folders
-    named by batch id; a replayed batch adds another attempt of the same rows
-    and readers take one attempt per batch, so after a restart no upload is
-    loaded twice or skipped.  Returns stored rows per kind.
+    Uploads and their lines stream into staging sinks, in any order and split
+    at will.  Nothing tells when a file is complete, so once both streams have
+    caught up, the stored tables get a new version made from everything staged:
+    a file whose lines come late or in parts is loaded whole as soon as they
+    are there, and never twice.  Returns stored rows per kind.
     """
     from contrail.plans.loading import DEFAULT_OWNER, build_load, owner_id
     from contrail.schemas import KINDS
     from contrail.sources.tables import read_table
 
     work = _work(spark, work_dir, "stream-upload-loads")
-    lines_stream = stream_table(spark, table_path(data_dir, "upload_lines"), files_per_batch=files_per_batch)
-    run_until_caught_up(lines_stream.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{work}/lines")
-                        .option("checkpointLocation", f"{work}/checkpoints/lines"))
-    user = owner_id(ResultStore(spark, f"{work}/store"), read_table(spark, data_dir, "owners"), DEFAULT_OWNER)
-    uploads_stream = stream_table(spark, table_path(data_dir, "uploads"), files_per_batch=files_per_batch)
-    uploads_schema = uploads_stream.schema
-    lines_schema = lines_stream.schema
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work}/uploads", batch_id)
-        seen = all_batches(spark, f"{work}/uploads", uploads_schema, below=batch_id + 1)
-        done = all_batches(spark, f"{work}/loaded", "upload_id long", below=batch_id)
-        staged = appended(spark, f"{work}/lines", lines_schema)
-        ready = (seen.join(done, "upload_id", "left_anti")
-                 .join(staged.select("upload_id").distinct(), "upload_id", "left_semi")
-                 .dropDuplicates(["upload_id"]))
-        for spec in KINDS.values():
-            previous = all_batches(spark, f"{work}/tables/{spec.table}", spec.schema, below=batch_id)
-            after = int(previous.agg(F.max("id")).first()[0] or 0)
-            result = build_load(ready, staged, spec.kind, user, after)
-            write_batch(result.loaded, f"{work}/tables/{spec.table}", batch_id)
-            write_batch(result.rejected.withColumn("kind", F.lit(spec.kind)),
-                        f"{work}/rejects/{spec.kind}", batch_id)
-        write_batch(ready.select("upload_id"), f"{work}/loaded", batch_id)
-
-    run_until_caught_up(uploads_stream.writeStream.outputMode("append").foreachBatch(load_batch)
-                        .option("checkpointLocation", f"{work}/checkpoints/uploads"))
-    counts = [
-        all_batches(spark, f"{work}/tables/{spec.table}", spec.schema)
-        .agg(F.count("*").alias("rows")).select(F.lit(spec.kind).alias("kind"), "rows")
-        for spec in KINDS.values()]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    staged = {}
+    for name in ("upload_lines", "uploads"):
+        stream = stream_table(spark, table_path(data_dir, name), files_per_batch=files_per_batch)
+        run_until_caught_up(stream.writeStream.format("parquet").outputMode("append")
+                            .option("path", f"{work}/{name}")
+                            .option("checkpointLocation", f"{work}/checkpoints/{name}"))
+        staged[name] = appended(spark, f"{work}/{name}", stream.schema)
+    store = ResultStore(spark, f"{work}/store")
+    user = owner_id(store, read_table(spark, data_dir, "owners"), DEFAULT_OWNER)
+    uploads = staged["uploads"].dropDuplicates(["upload_id"])
+    counts = []
+    for spec in KINDS.values():
+        result = build_load(uploads, staged["upload_lines"], spec.kind, user, 0)
+        store.replace(spec.table, result.loaded)
+        store.replace(f"{spec.table}_rejects", result.rejected)
+        counts.append(store.read(spec.table).agg(F.count("*").alias("rows"))
+                      .select(F.lit(spec.kind).alias("kind"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
