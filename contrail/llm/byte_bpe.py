@@ -87,3 +87,15 @@ def decoded(ids: Column, path: str) -> Column:
             yield pd.Series([decode(np.frombuffer(r, np.uint32), path)[0].tobytes() for r in rows], dtype=object)
 
     return F.pandas_udf(texts, "binary")(ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """Struct of a text column's ids and of what they decode to, in one pass through Python."""
+
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = encode(texts, path)
+            yield pd.DataFrame({"ids": [i.tobytes() for i in ids],
+                                "decoded": [decode(i, path)[0].tobytes() for i in ids]})
+
+    return F.pandas_udf(both, "ids binary, decoded binary")(text)

@@ -79,10 +79,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of what they decode to."""
     small_batches(spark)
     ranks = tokenizer_file(BYTE_RANKS)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encoded(F.col("text"), ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    both = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("t"))
+    return both.select("doc_id", "t.*").select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

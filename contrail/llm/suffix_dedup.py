@@ -305,27 +305,22 @@ def cut(body: bytes, marks: list | None) -> tuple[bytes, int, int]:
     return rest, len(body) - len(rest), runs
 
 
-def whole_characters(kept: Column) -> Column:
-    """The kept bytes as text, without characters that a cut went through."""
+def without_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
+    """The documents with ``kept`` (remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series([r.decode("utf-8", "ignore") for r in rows], dtype=object)
-
-    return F.pandas_udf(texts, "string")(kept)
-
-
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """The documents with ``kept`` (remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
+    As text, ``kept`` lacks characters that a cut went through.
+    """
     marks = repeated_spans(docs, length).groupBy("doc", F.col("text").alias("key")).agg(
         F.collect_list(F.struct("begin", "end")).alias("marks"))
 
     def removal(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for bodies, found in batches:
-            yield pd.DataFrame([cut(b, m) for b, m in zip(bodies, found, strict=True)],
-                               columns=["kept", "n_removed", "n_spans"])
+            rows = pd.DataFrame([cut(b, m) for b, m in zip(bodies, found, strict=True)],
+                                columns=["kept", "n_removed", "n_spans"])
+            yield rows.assign(kept=[k.decode("utf-8", "ignore") for k in rows["kept"]]) if as_text else rows
 
-    cleaned: Column = F.pandas_udf(removal, "kept binary, n_removed long, n_spans long")("body", "marks")
+    cleaned: Column = F.pandas_udf(
+        removal, f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")("body", "marks")
     rows = keyed(docs).join(marks, ["doc", "key"], "left").withColumn("_cut", cleaned)
     return rows.withColumn("n_bytes", F.octet_length("body").cast("long")).select(
         *docs.columns, "n_bytes", "_cut.kept", "_cut.n_removed", "_cut.n_spans")

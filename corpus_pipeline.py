@@ -26,9 +26,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts lose repeated passages; a document of which nothing is left goes."""
-    cleaned = suffix_dedup.without_repeats(docs)
-    text = suffix_dedup.whole_characters(F.col("kept"))
-    return cleaned.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+    cleaned = suffix_dedup.without_repeats(docs, as_text=True)
+    n_chars = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return cleaned.withColumns({"text": F.col("kept"), "n_chars": n_chars}) \
         .where("n_chars > 0").select(*docs.columns)
 
 
