@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import regex
@@ -23,8 +24,9 @@ from tokenizers import Tokenizer
 from contrail.llm.id_runs import ByteMerger, IdRuns
 
 UNUSUAL = re.compile("[<\u0130-\U0010ffff]").search  # one may change how its neighbours are read
-DOUBLED = re.compile(r"[\W_][,.] ").search  # a mark that is read together with the one before it
+DOUBLED = re.compile(r"[,.](?<=[\W_].) ").search  # a mark that is read together with the one before it
 CHUNK = 1 << 20  # characters of a text in memory as words at a time
+IDLE_SECONDS = 10  # after which a worker gives the memory of its words back
 
 
 def chunks(text: str) -> Iterator[str]:
@@ -69,7 +71,7 @@ class WordTokens:
         """All ids of a whole text, as unsigned 32-bit numbers."""
         parts = []
         for part in chunks(text):
-            if not UNUSUAL(part):
+            if part.isascii() and "<" not in part or not UNUSUAL(part):
                 part = part.lower()
             part = part.replace("\n", " ")
             if not DOUBLED(part):  # "word," is read as "word" and ",": fewer distinct words, same ids
@@ -78,6 +80,9 @@ class WordTokens:
         return np.concatenate(parts)
 
 
+idle: Timer | None = None
+
+
 @lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
     """One table of words in each worker process."""
@@ -85,8 +90,18 @@ def word_tokens(path: str) -> WordTokens:
 
 
 def encoded(texts: Iterable[str | None], path: str, end_id: int) -> Iterator[np.ndarray]:
-    """Each text's ids with the end id behind them; null counts as empty."""
+    """Each text's ids with the end id behind them; null counts as empty.
+
+    Spark keeps idle Python workers, whose tables would take memory from the
+    stages that follow, so a table goes once no text has come for a while.
+    """
+    global idle
+    if idle:
+        idle.cancel()
     table = word_tokens(path)
     end = np.array([end_id], np.uint32)
     for text in texts:
         yield np.concatenate((table.encode(text or ""), end))
+    idle = Timer(IDLE_SECONDS, word_tokens.cache_clear)
+    idle.daemon = True
+    idle.start()
