@@ -44,6 +44,27 @@ def tier_accuracy(predictions: DataFrame, tier: str) -> DataFrame:
     return accuracy(predictions.where(F.col("tier") == F.lit(tier)))
 
 
+def compare_tiers(predictions: DataFrame) -> DataFrame:
+    """One row: how the low and the high tier fare on the tweets that both predicted.
+
+    ``statistic`` is McNemar's: large where one tier is right alone far more often.
+    """
+    right = F.coalesce(norm_label("actual_sentiment") == norm_label("predicted_sentiment"), F.lit(False))
+    newest = [F.max(F.when(F.col("tier") == tier, F.struct("id", right.alias("right")))).alias(tier)
+              for tier in ("low", "high")]
+    both = (predictions.where(F.col("tweet_id").isNotNull() & F.col("tier").isin("low", "high"))
+            .groupBy("tweet_id").agg(*newest).where("low IS NOT NULL AND high IS NOT NULL")
+            .select(F.col("low.right").alias("low"), F.col("high.right").alias("high")))
+    counts = both.agg(
+        F.count("*").alias("tweets"), F.count_if(F.expr("low AND high")).alias("both_right"),
+        F.count_if(F.expr("low AND NOT high")).alias("only_low_right"),
+        F.count_if(F.expr("high AND NOT low")).alias("only_high_right"),
+        F.count_if(F.expr("NOT low AND NOT high")).alias("both_wrong"))
+    apart = F.col("only_high_right") - F.col("only_low_right")
+    alone = F.col("only_high_right") + F.col("only_low_right")
+    return counts.withColumn("statistic", F.when(alone > 0, apart.cast("double") * apart / alone))
+
+
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """Counts per (tier, actual, predicted), labels compared as stored."""
     return (predictions
@@ -126,6 +147,16 @@ WHERE tier IS NOT NULL AND actual_sentiment IS NOT NULL AND predicted_sentiment
 GROUP BY ALL
 """
 
+COMPARE_TIERS_SQL = f"""
+WITH p AS (SELECT tweet_id, tier, arg_max({label_sql('actual_sentiment')} = {label_sql('predicted_sentiment')}, id) AS ok
+           FROM predictions WHERE tweet_id IS NOT NULL AND tier IN ('low', 'high') GROUP BY ALL),
+b AS (SELECT l.ok AS low, h.ok AS high FROM p l JOIN p h USING (tweet_id) WHERE l.tier = 'low' AND h.tier = 'high'),
+c AS (SELECT count(*) AS tweets, count_if(low AND high) AS both_right, count_if(low AND NOT high) AS only_low,
+        count_if(high AND NOT low) AS only_high, count_if(NOT low AND NOT high) AS both_wrong FROM b)
+SELECT *, CASE WHEN only_high + only_low > 0
+               THEN (only_high - only_low) * (only_high - only_low) / (only_high + only_low) END FROM c
+"""
+
 CLASS_METRICS_SQL = f"""
 WITH b AS (
   SELECT tier, {label_sql('actual_sentiment')} AS a, {label_sql('predicted_sentiment')} AS p

@@ -40,3 +40,8 @@ def sentiment_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_correct_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.audit_correct_flags(_predictions(spark, data_dir))
+
+
+def compare_prediction_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the high tier is right more often than the low one on the same tweets."""
+    return ops.compare_tiers(read_table(spark, data_dir, "predictions"))

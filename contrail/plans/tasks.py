@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import summaries
+from contrail.operators import complaints, summaries
 from contrail.session import ensure_checkpoint_dir, run_folder
 from contrail.sources.export import tsv_lines, write_lines
 from contrail.sources.tables import read_table
@@ -100,6 +100,16 @@ def gold_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.gold_agreement(read_table(spark, data_dir, "tweets"))
 
 
+def complaint_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's complaints to an airline, grouped into incidents."""
+    return complaints.episodes(read_table(spark, data_dir, "tweets"))
+
+
+def complaint_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that tell each complaint reason from the others."""
+    return complaints.keywords(read_table(spark, data_dir, "tweets"))
+
+
 def approx_channel_median_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_channel_median(read_table(spark, data_dir, "judgments"))
 
