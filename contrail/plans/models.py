@@ -18,7 +18,7 @@ from contrail.operators.dedupe import current_tweets
 from contrail.operators.evaluation import accuracy
 from contrail.operators.ids import number_rows
 from contrail.plans.loading import DEFAULT_OWNER, owner_id
-from contrail.session import run_folder
+from contrail.session import ensure_checkpoint_dir, run_folder
 from contrail.sources.store import ResultStore
 from contrail.sources.tables import read_table
 
@@ -32,6 +32,12 @@ class PredictionRun:
     accuracy: DataFrame     # one row
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """Computed once: fitting and numbering read their input several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def labelled_tweets(tweets: DataFrame) -> DataFrame:
     """Current tweets with a sentiment label and text."""
     current = current_tweets(tweets, ["tweet_id", "crawled_at", "text", "airline_sentiment"])
@@ -40,7 +46,7 @@ def labelled_tweets(tweets: DataFrame) -> DataFrame:
 
 
 def sentiment_predictions(tweets: DataFrame, spec: models.TextModel = models.DEFAULT) -> DataFrame:
-    rows = labelled_tweets(tweets)
+    rows = _kept(labelled_tweets(tweets))
     model = models.fit(rows.where(~models.held_out()), spec)
     scored = models.predict(model, rows.where(models.held_out()), out="predicted_sentiment")
     return scored.select(
@@ -53,7 +59,7 @@ def store_predictions(spark: SparkSession, predictions: DataFrame, owners: DataF
     """Append predictions to ``table`` with ids after the largest stored id and the default owner."""
     user = owner_id(store, owners, DEFAULT_OWNER)
     after = store.largest_id(table)
-    rows = number_rows(predictions, ["tweet_id"], start=after + 1).select(
+    rows = number_rows(_kept(predictions), ["tweet_id"], start=after + 1).select(
         "id", F.lit(user).cast("long").alias("user_id"), "tweet_id", "text",
         "actual_sentiment", "predicted_sentiment", "correct")
     store.append(table, rows)
@@ -99,7 +105,7 @@ def negative_reason_rows(tweets: DataFrame) -> DataFrame:
 
 def predict_negative_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out negative tweets with the complaint reason predicted from text."""
-    rows = negative_reason_rows(read_table(spark, data_dir, "tweets"))
+    rows = _kept(negative_reason_rows(read_table(spark, data_dir, "tweets")))
     model = models.fit(rows.where(~models.held_out()), models.DEFAULT)
     scored = models.predict(model, rows.where(models.held_out()), out="predicted_reason")
     return scored.select("tweet_id", F.col("label").alias("actual_reason"), "predicted_reason")

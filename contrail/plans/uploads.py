@@ -34,8 +34,13 @@ def _parsed(spark: SparkSession, data_dir: str, dialect: str | None = None) -> D
     return parse_lines(lines, layout)
 
 
-def tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields of the plain-dialect files, one row per (data line, header field)."""
+def tsv_scan(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fields of the plain-dialect files, one row per (data line, header field).
+
+    Files that fail to read are reported in the stored table ``unreadable_uploads``.
+    """
+    store = ResultStore(spark, store_root or run_folder(spark, "store"))
+    store.replace("unreadable_uploads", unreadable_uploads(spark, data_dir))
     return field_rows(_parsed(spark, data_dir, "plain"))
 
 
@@ -52,7 +57,7 @@ def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tsv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type for every column of every plain-dialect file."""
-    return ops.infer_types(tsv_scan(spark, data_dir))
+    return ops.infer_types(field_rows(_parsed(spark, data_dir, "plain")))
 
 
 def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +76,17 @@ def _filtered(spark: SparkSession, data_dir: str, column: str, value: str) -> tu
 
 
 def filter_equals(spark: SparkSession, data_dir: str, column: str = "Airline",
-                  value: str = "Kestrel Air") -> DataFrame:
-    """(upload_id, line_no) of the data lines whose ``column`` equals ``value``."""
-    kept, _ = _filtered(spark, data_dir, column, value)
+                  value: str = "Kestrel Air", store_root: str | None = None) -> DataFrame:
+    """(upload_id, line_no) of the data lines whose ``column`` equals ``value``.
+
+    Files without the column are reported in the stored table ``uploads_lacking_column``.
+    """
+    kept, lacking = _filtered(spark, data_dir, column, value)
+    store = ResultStore(spark, store_root or run_folder(spark, "store"))
+    store.replace("uploads_lacking_column", lacking)
     return kept.select("upload_id", "line_no")
 
 
-def files_lacking_column(spark: SparkSession, data_dir: str, column: str = "Airline") -> DataFrame:
-    """Readable files without ``column``; a filter on it keeps nothing of them."""
-    _, lacking = _filtered(spark, data_dir, column, "")
-    return lacking
-
-
 def _task4_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads, lines = _lines(spark, data_dir)
     task4 = lines.join(uploads.where(F.col("kind") == "task4").select("upload_id"), "upload_id", "left_semi")
@@ -108,7 +112,20 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line a load would reject, with the first problem found."""
     uploads, lines = _lines(spark, data_dir)
-    return ops.line_problems(parse_lines(lines), uploads.select("upload_id", "kind"))
+    layout = file_layout(lines)
+    judged = ops.judged_lines(parse_lines(lines, layout), ops.needed_fields(layout, uploads))
+    return judged.where(F.col("problem").isNotNull())
+
+
+def upload_load_report(spark: SparkSession, data_dir: str, filter_column: str = "Airline") -> DataFrame:
+    """How the load of every uploaded file ends, and how many rows it stores."""
+    uploads, lines = _lines(spark, data_dir)
+    return ops.load_outcomes(uploads, lines, filter_column)
+
+
+def upload_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of every uploaded file of either dialect, as one table."""
+    return ops.line_fields(_parsed(spark, data_dir), read_table(spark, data_dir, "uploads"))
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

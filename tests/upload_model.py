@@ -140,6 +140,7 @@ def infer_types(parsed):
     out = []
     for (uid, name), values in cols.items():
         absent = [v is None or v in MISSING_TOKENS for v in values]
+        values = [v and v.strip(" \t\n\x0b\f\r") for v in values]  # white space around a number doesn't matter
         if all(not a and INTEGER.fullmatch(v) for a, v in zip(absent, values)):
             t = "bigint"
         elif all(a or DECIMAL.fullmatch(v) for a, v in zip(absent, values)) and any(
