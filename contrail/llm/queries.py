@@ -48,11 +48,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages' addresses may be used; a page carries the labels of the document with its number."""
+    """Which pages' addresses may be used; those that a given rule decides teach the rules for the rest."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels")
-    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select(
-        "url", F.coalesce((F.col("quality") == 0) | (F.col("toxic") == 1), F.lit(False)).alias("blocked"))
+    labelled = url_rules.decided_addresses(pages, ADDRESS_RULES)
     return url_rules.judge_addresses(pages, labelled, ADDRESS_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
 

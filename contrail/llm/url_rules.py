@@ -1,9 +1,10 @@
-"""Judging web addresses by given rules and by rules mined from labelled pages.
+"""Judging web addresses by given rules and by rules mined from labelled addresses.
 
 Given rules name a host and a path prefix; the longest that fits decides.  For
 the rest, FP-growth finds combinations of address tokens that go with blocked
 labels.  Rules that are frequent and confident enough are indexed under one of
-their tokens, so that an address only meets rules it may satisfy.
+their tokens, so that an address only meets rules it may satisfy.  Addresses
+that given rules decide can serve as the labelled ones.
 
 Defined results: an address that is null or has no ``://`` has an empty host
 and path; without labelled pages nothing is mined and the rest is allowed;
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import stored
 
 BLOCKED = "verdict=block"
+FEWEST = 10  # blocked addresses behind a mined rule, however few are labelled
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -43,6 +45,12 @@ def given_rule(rules: Iterable[tuple[str, str]]) -> Column:
     return decided
 
 
+def decided_addresses(pages: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:
+    """(url, blocked) of the distinct addresses that a given rule decides."""
+    return with_host_and_path(pages).select("url", (given_rule(rules)["verdict"] == "block").alias("blocked")) \
+        .where("blocked is not null").distinct()
+
+
 def address_tokens() -> Column:
     """Distinct tokens of an address: labels of the host, words of the path, names of query fields."""
     def named(kind: str, parts: Column) -> Column:
@@ -59,7 +67,10 @@ def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataF
     baskets = with_host_and_path(labelled).select(F.concat(
         address_tokens(), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>")))
         .alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    count = baskets.count()
+    if count < FEWEST:
+        return baskets.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
+    model = FPGrowth(itemsCol="items", minSupport=max(support, FEWEST / count), minConfidence=confidence).fit(baskets)
     return model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
         F.col("antecedent").alias("tokens"), "confidence")
 

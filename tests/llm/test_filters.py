@@ -54,6 +54,23 @@ def test_given_address_rules_and_mined_ones(spark):
     assert url_rules.judge_addresses(pages, labelled.limit(0), rules).where(F.col("verdict") == "block").count() == 2
 
 
+def test_decided_addresses_teach_rules_but_single_ones_do_not(spark):
+    rules = [("allow", "org/"), ("block", "example.org/es/")]
+    decided = [f"http://h{i}.example.org/{'es' if i % 2 else 'en'}/{i}" for i in range(40)]
+    pages = spark.createDataFrame(
+        [(i, u) for i, u in enumerate([*decided, "http://x.net/es/1", "http://x.net/en/1", "http://h1.net/1"])],
+        "page_id long, url string")
+
+    def undecided(pages, labelled):
+        rows = url_rules.judge_addresses(pages, labelled, rules).where("rule is null").orderBy("page_id")
+        return [r["verdict"] for r in rows.collect()]
+
+    labelled = url_rules.decided_addresses(pages, rules)
+    assert labelled.count() == 40 and labelled.where("blocked").count() == 20
+    assert undecided(pages, labelled) == ["block", "allow", "allow"]
+    assert undecided(pages, labelled.where("url like '%/es/1'")) == ["allow", "allow", "allow"]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # made-up chat turns: 1 is a snapshot of 2, 3 repeats 2, 4 differs at its end
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes"), (3, 0, "user", "hi"),
