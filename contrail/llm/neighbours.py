@@ -4,8 +4,9 @@ Every vector is described by the order of its nearest pivots and posted in the
 inverted files of the first few.  A query reads the files of its own first
 pivots, ranks what it finds by footrule distance between the two orders, and
 reranks the best by exact inner product.  The number of pivots follows the
-number of vectors, so files keep their size; a file that outgrows one task is
-split into blocks.  Equal vectors are indexed once with their smallest ids.
+number of vectors, so files keep their size, and a query reads more files the
+more pivots there are, so that it still meets its neighbours; a file that
+outgrows one task is split into blocks.  Equal vectors are indexed once with their smallest ids.
 
 Defined results: vectors that are null, zero, or hold null or non-finite
 components take no part, nor do rows without an id or with another dimension
@@ -14,6 +15,7 @@ than the pivots; rows that repeat an id and vector count as one.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ from contrail.llm.storage import stored
 FILE_SIZE = 1_000  # vectors in a pivot's file on average, until there are USUAL_PIVOTS
 USUAL_PIVOTS, MOST_PIVOTS = 256, 4_096  # more than the usual once files would outgrow a block
 BLOCK_SIZE = 20_000  # vectors of one file in a task at once
-POSTS = 16  # files that a vector is posted in and a query reads
+POSTS = 16  # files that a vector is posted in, and that a query reads up to the usual number of pivots
 ORDER = 32  # nearest pivots that describe a vector
 RERANKED = 0.6  # share of a file, nearest by footrule, that gets exact scores
 KEY = ["key_a", "key_b"]
@@ -42,10 +44,14 @@ def usable(vectors: DataFrame) -> DataFrame:
     return rows.withColumns({"key_a": F.xxhash64("vector"), "key_b": F.xxhash64(F.reverse("vector"), F.lit(1))})
 
 
-def pivot_orders(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add ``pivots``: the numbers of the nearest pivots, nearest first."""
+def files_read(pivots: int) -> int:
+    """How many files a query reads; at this power of the pivots recall stays level."""
+    return math.ceil(POSTS * max(1.0, pivots / USUAL_PIVOTS) ** (2 / 3))
+
+
+def pivot_orders(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
+    """Add ``pivots``: the numbers of the ``length`` nearest pivots, nearest first."""
     unit = pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
-    length = min(ORDER, len(pivots))
 
     def orders(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
@@ -92,19 +98,22 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     pivots = np.array([p for p in drawn if len(p) == dimension])
 
     asked = rows.where(F.col("vec_id") % every == 0).select(KEY).distinct()
-    index = pivot_orders(distinct, pivots).join(copies, KEY).join(asked.withColumn("asked", F.lit(True)), KEY, "left")
+    read = files_read(len(pivots))
+    index = pivot_orders(distinct, pivots, max(ORDER, read)).join(copies, KEY) \
+        .join(asked.withColumn("asked", F.lit(True)), KEY, "left") \
+        .withColumns({"read": F.when(F.col("asked"), F.slice("pivots", 1, read)), "pivots": F.slice("pivots", 1, ORDER)})
     indexed = stored(index, "permutation-index")
     posted = indexed.withColumn("pivot", F.explode(F.slice("pivots", 1, POSTS)))
     blocks = posted.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     members = posted.join(blocks, "pivot").withColumn("block", F.pmod("key_a", "blocks")) \
         .select("pivot", "block", "vector", "pivots", "ids")
-    queries = posted.where("asked").join(blocks, "pivot") \
+    queries = indexed.where("asked").withColumn("pivot", F.explode("read")).join(blocks, "pivot") \
         .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .select(*[F.col(c).alias(c) for c in ("pivot", "block", "vector", "pivots", *KEY)])
 
     def search(asking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or found.empty:
-            return pd.DataFrame({"key_a": [], "key_b": [], "ids": [], "score": []})
+            return pd.DataFrame({"key_a": [], "key_b": [], "ids": [], "score": []}, dtype=object)
         vectors_, orders = np.stack(found["vector"].to_list()), np.stack(found["pivots"].to_list())
         first_ids, ids = np.array([i[0] for i in found["ids"]]), found["ids"].to_numpy()
         taken, parts = max(50 * k, int(RERANKED * len(found))), []

@@ -69,3 +69,13 @@ def test_nearest_vectors_match_brute_force(spark):
         got = sorted((r["rank"], r["score"]) for r in found if r["query_id"] == query)
         np.testing.assert_allclose([s for _, s in got], [-s for s, _ in scores[:20]], atol=1e-12)
     assert {r["query_id"] for r in found} == set(range(0, 300, 20))
+
+
+def test_neighbours_are_found_among_many_pivots(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 40)  # gives 1,600 pivots
+    vectors = np.random.default_rng(8).normal(size=(4_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(table, every=100).collect()}
+    true = {(q, int(v)) for q in range(0, 4_000, 100) for v in np.argsort(-(vectors @ vectors[q]))[1:21]}
+    assert len(found & true) >= 0.9 * len(true)
