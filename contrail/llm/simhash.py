@@ -6,6 +6,8 @@ emits all its variants within half the distance, the variants are shuffled,
 and fingerprints meeting at a variant are linked.  A variant's leading bits
 travel through the shuffle and its remaining bits are spelled out where they
 arrive, which moves a few dozen rows for each fingerprint instead of thousands.
+Large families of near copies share leading bits, so leads are lengthened where
+too many variants would meet.
 
 All fingerprints at one variant are within ``max_distance`` of each other, so
 linking each to the first of them keeps every component without listing pairs.
@@ -18,19 +20,21 @@ document has an id gets a null id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from contrail.llm.components import components
 from contrail.llm.storage import small_batches, stored
 
-VARIANTS_PER_GROUP = 4_000_000  # what one group is meant to spell out, about 100 MB
+VARIANTS_PER_GROUP = 4_000_000  # what one group may spell out, about 100 MB
+LONGEST_LEAD = 60  # few fingerprints can meet at so many bits
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # odd, so multiplying by it loses nothing
 
 
@@ -113,6 +117,38 @@ def attached(size: int, heads: np.ndarray, others: np.ndarray) -> np.ndarray:
         roots = new
 
 
+def groups(distinct: DataFrame, radius: int, lead_bits: int) -> DataFrame:
+    """(bits, lead_bits, lead): fingerprints by the leading bits of their variants.
+
+    Leads have ``lead_bits`` bits, or more where a group would exceed its bound.
+    """
+    def leading(length: int) -> Column:
+        return F.shiftrightunsigned("bits", 64 - length)
+
+    def masks(width: int) -> Column:
+        return F.array(*[F.lit(int(m)) for m in ball(width, radius)])
+
+    rows = distinct.select("bits", F.explode(F.transform(
+        masks(lead_bits), lambda m: leading(lead_bits).bitwiseXOR(m))).alias("lead"))
+    fitting = []
+    while lead_bits < LONGEST_LEAD:
+        spent = F.bit_count(leading(lead_bits).bitwiseXOR(F.col("lead")))
+        sizes = F.array(*[F.lit(len(ball(64 - lead_bits, radius - used))) for used in range(radius + 1)])
+        crowded = stored(rows.groupBy("lead").agg(F.sum(F.get(sizes, spent)).alias("variants"))
+                         .where(F.col("variants") > VARIANTS_PER_GROUP).select("lead"), "crowded-leads")
+        if crowded.isEmpty():
+            break
+        # at most one lead for every VARIANTS_PER_GROUP variants, so the list is short
+        fitting.append(rows.join(F.broadcast(crowded), "lead", "left_anti")
+                       .select("bits", F.lit(lead_bits).alias("lead_bits"), "lead"))
+        next_bits = leading(lead_bits + 4).bitwiseAND(F.lit(15))
+        affordable = F.filter(masks(4), lambda m: F.bit_count(m) + spent <= radius)
+        rows = rows.join(F.broadcast(crowded), "lead", "left_semi").select("bits", F.explode(F.transform(
+            affordable, lambda m: F.shiftleft("lead", 4).bitwiseOR(next_bits.bitwiseXOR(m)))).alias("lead"))
+        lead_bits += 4
+    return reduce(DataFrame.unionByName, fitting, rows.select("bits", F.lit(lead_bits).alias("lead_bits"), "lead"))
+
+
 def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """(a, b): enough links between distinct ``bits`` to keep every component."""
     if max_distance % 2:
@@ -121,17 +157,14 @@ def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
     total = distinct.count() * len(ball(64, radius))
     while total >> lead_bits > VARIANTS_PER_GROUP and lead_bits < 32:
         lead_bits += 4
-    masks = F.array(*[F.lit(int(m)) for m in ball(lead_bits, radius)])
 
-    def links(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+    def links(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.sort(rows["bits"].to_numpy().view(np.uint64))
-        roots = attached(len(bits), *meeting(bits, key[0], lead_bits, radius))
+        roots = attached(len(bits), *meeting(bits, key[1], int(key[0]), radius))
         moved = np.flatnonzero(roots != np.arange(len(bits)))
         return pd.DataFrame({"a": bits[roots[moved]].view(np.int64), "b": bits[moved].view(np.int64)})
 
-    leads = distinct.select("bits", F.explode(F.transform(
-        masks, lambda m: F.shiftrightunsigned("bits", 64 - lead_bits).bitwiseXOR(m))).alias("lead"))
-    return leads.groupBy("lead").applyInPandas(links, "a long, b long")
+    return groups(distinct, radius, lead_bits).groupBy("lead_bits", "lead").applyInPandas(links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, max_distance: int = 4, shingle: int = 4) -> DataFrame:

@@ -27,6 +27,30 @@ def test_near_copies_match_all_pairs(documents):
     assert simhash.one_of_each(documents(texts)).count() == len(set(group))
 
 
+def test_large_families_of_near_copies_are_split(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "VARIANTS_PER_GROUP", 20_000)
+    draw = random.Random(6)
+    family = {0x5A5A << 40 ^ sum(1 << b for b in draw.sample(range(48), 3)) for _ in range(150)}
+    bits = sorted(family | {draw.getrandbits(63) for _ in range(50)})
+    distinct = spark.createDataFrame([(b,) for b in bits], "bits long")
+    sizes = {}
+    for r in simhash.groups(distinct, 2, 8).collect():
+        width = 64 - r["lead_bits"]
+        spent = (r["bits"] >> width ^ r["lead"]).bit_count()
+        key = r["lead_bits"], r["lead"]
+        sizes[key] = sizes.get(key, 0) + len(simhash.ball(width, 2 - spent))
+    assert max(sizes.values()) <= 20_000 and len({b for b, _ in sizes}) > 1
+    roots = {r["node"]: r["root"] for r in components.components(simhash.fingerprint_links(distinct, 4)).collect()}
+    group = {b: b for b in bits}
+    for _ in range(20):
+        group = {a: min(group[b] for b in bits if (a ^ b).bit_count() <= 4) for a in bits}
+    by_root = {}
+    for b in bits:
+        by_root.setdefault(roots.get(b, b), set()).add(b)
+    assert sorted(map(sorted, by_root.values())) == sorted(
+        sorted(b for b in bits if group[b] == g) for g in set(group.values()))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).selectExpr("id as a", "id + 1 as b")
     assert {r["root"] for r in components.components(links).collect()} == {0}
