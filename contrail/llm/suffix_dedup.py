@@ -14,7 +14,7 @@ of equal suffixes stays.
 
 Where suffixes begin alike but their surroundings differ, a match ends inside
 the sampled stretch.  Those stretches are fetched from the documents and
-compared window by window in the same way.
+compared window by window in the same way, shuffled by the windows' own hashes.
 
 Defined results: null texts are empty; documents without an id come last; rows
 sharing an id are ordered by a hash of their text, and rows that also share the
@@ -214,17 +214,20 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = np.uint64(-(-(1 << 64) // shards))  # of a shard's key range
 
+    def packets(unsorted: np.ndarray) -> pd.DataFrame:
+        marks: list[np.ndarray] = []
+        rows = merged([unsorted], marks)
+        starts = np.searchsorted(rows["start"], np.arange(1, shards, dtype=np.uint64) * width)
+        cuts = [(s, r) for s, r in enumerate(np.split(rows, starts)) if len(r)]
+        # marks found already pass through any shard; a span below zero tells them apart
+        for found in marks:
+            found["span"] *= -1
+            cuts += [(int(found["doc"].sum() % shards), found)] if len(found) else []
+        return pd.DataFrame({"shard": [s for s, _ in cuts], "rows": [planes(r) for _, r in cuts]})
+
     def arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for parts in text_parts(batches, length):
-            marks: list[np.ndarray] = []
-            rows = merged([suffix_rows(parts, length)], marks)
-            starts = np.searchsorted(rows["start"], np.arange(1, shards, dtype=np.uint64) * width)
-            cuts = [(s, r) for s, r in enumerate(np.split(rows, starts)) if len(r)]
-            # marks found already pass through any shard; a span below zero tells them apart
-            for found in marks:
-                found["span"] *= -1
-                cuts += [(int(found["start"][0] // width), found)] if len(found) else []
-            yield pd.DataFrame({"shard": [s for s, _ in cuts], "rows": [planes(r) for _, r in cuts]})
+            yield packets(suffix_rows(parts, length))
 
     def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = Levels()
@@ -246,35 +249,30 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     bodies = keyed(docs).select("doc", "key", "body")
     found = stored(bodies.mapInPandas(arrays, packet).repartition("shard").mapInPandas(matches, MARKS), "suffix-matches")
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(d, k, b, s, text[b:e]) for d, k, text, asked in zip(
-                batch["doc"], batch["key"], batch["body"], batch["asked"], strict=True)
-                for b, e, s in ((a["begin"], a["end"], a["start"]) for a in asked)]
-            yield pd.DataFrame(rows, columns=["doc", "text", "begin", "start", "piece"])
-
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = Levels()
+        held, size = [], 0
         for batch in batches:
-            sizes = batch["piece"].str.len().to_numpy(np.int64)
-            for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(sizes) // BATCH)) + 1):
-                if len(part):
-                    index.add(merged([window_rows(batch.iloc[part], length)], index.marks))
-            yield index.marked()
-        index.all()
-        yield index.marked()
+            for doc, key, text, asked in zip(batch["doc"], batch["key"], batch["body"], batch["asked"], strict=True):
+                for a in asked:
+                    held.append((doc, key, a["begin"], a["start"], text[a["begin"]:a["end"]]))
+                    size += len(held[-1][-1])
+                    if size >= BATCH:
+                        yield packets(window_rows(held, length))
+                        held, size = [], 0
+        if held:
+            yield packets(window_rows(held, length))
 
     asked = found.where("start is not null").groupBy("doc", F.col("text").alias("key")).agg(
         F.collect_list(F.struct("begin", "end", "start")).alias("asked"))
-    fetched = bodies.join(asked, ["doc", "key"]).dropDuplicates(["doc", "key"]).mapInPandas(
-        stretches, "doc long, text int, begin int, start long, piece binary")
-    unclear = fetched.repartition("start").mapInPandas(windows, MARKS)
-    return found.where("start is null").unionByName(unclear).drop("start")
+    fetched = bodies.join(asked, ["doc", "key"]).dropDuplicates(["doc", "key"])
+    # windows travel by their own hashes, so those around a frequent string spread over all tasks
+    unclear = fetched.mapInPandas(windows, packet).repartition("shard").mapInPandas(matches, MARKS)
+    return found.unionByName(unclear).where("start is null").drop("start")
 
 
-def window_rows(stretches: pd.DataFrame, length: int) -> np.ndarray:
-    """Every window of the stretches, keyed by its own hash and its gram's."""
-    pieces = stretches["piece"].tolist()
+def window_rows(stretches: list[tuple[int, int, int, int, bytes]], length: int) -> np.ndarray:
+    """Every window of the stretches (doc, text, begin, gram, bytes), keyed by its own hash and its gram's."""
+    docs, texts, begins, grams, pieces = zip(*stretches, strict=True)
     sizes = np.array([len(p) for p in pieces])
     hashes = Hashes(np.frombuffer(b"".join(pieces), np.uint8)).windows(length)
     counts = sizes - length + 1
@@ -282,9 +280,9 @@ def window_rows(stretches: pd.DataFrame, length: int) -> np.ndarray:
     inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     rows = np.empty(len(owner), SUFFIX)
     rows["start"] = hashes[np.repeat(np.cumsum(sizes) - sizes, counts) + inside]
-    rows["more"] = stretches["start"].to_numpy(np.int64).view(np.uint64)[owner]
-    rows["doc"], rows["text"] = stretches["doc"].to_numpy()[owner], stretches["text"].to_numpy()[owner]
-    rows["at"], rows["span"] = stretches["begin"].to_numpy()[owner] + inside, length
+    rows["more"] = np.array(grams, np.int64).view(np.uint64)[owner]
+    rows["doc"], rows["text"] = np.array(docs, np.int64)[owner], np.array(texts)[owner]
+    rows["at"], rows["span"] = np.array(begins)[owner] + inside, length
     return rows
 
 

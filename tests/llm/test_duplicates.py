@@ -82,6 +82,12 @@ def test_repeated_passages_match_brute_force(documents):
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == without_repeats(texts)
 
 
+def test_windows_around_a_frequent_string_spread_over_tasks(documents):
+    spans = suffix_dedup.repeated_spans(documents(["wind " * 30, "sea " * 40]))
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [shard" in plan and "RepartitionByExpression [start" not in plan
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(300, 8)).round(2)
