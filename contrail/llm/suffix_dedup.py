@@ -35,8 +35,8 @@ from contrail.llm.storage import small_batches, stored
 
 GRAM = 32
 BATCH = 1 << 21  # bytes of text in one suffix array
-SUFFIX = np.dtype([("start", "u8"), ("more", "u8"), ("doc", "i8"), ("text", "i4"), ("at", "i4"), ("span", "i4")])
-MARKS = "doc long, text int, begin int, end int, start long"
+SUFFIX = np.dtype([("start", "u8"), ("more", "u8"), ("doc", "i8"), ("text", "i8"), ("at", "i4"), ("span", "i4")])
+MARKS = "doc long, text long, begin int, end int, start long"
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -194,7 +194,7 @@ def suffix_rows(parts: list[tuple[int, int, int, bytes]], length: int) -> np.nda
     begins = ends - [len(p[3]) for p in parts]
     part, first, last, gram, stretch = sampled(data, begins, ends, length)
     rows = np.empty(len(part), SUFFIX)
-    rows["start"], rows["more"] = gram, stretch >> np.uint64(24)
+    rows["start"], rows["more"] = gram, stretch
     rows["doc"], rows["text"] = np.array([p[0] for p in parts], np.int64)[part], np.array([p[1] for p in parts])[part]
     rows["at"] = first - begins[part] + np.array([p[2] for p in parts])[part]
     rows["span"] = last - first + length
@@ -204,7 +204,7 @@ def suffix_rows(parts: list[tuple[int, int, int, bytes]], length: int) -> np.nda
 def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({
         "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
-        "key": F.hash("text"), "body": F.coalesce(F.col("text"), F.lit("")).cast("binary")})
+        "key": F.xxhash64("text"), "body": F.coalesce(F.col("text"), F.lit("")).cast("binary")})
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:

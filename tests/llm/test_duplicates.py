@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from contrail.llm import components, neighbours, simhash, suffix_dedup
 
@@ -88,6 +89,15 @@ def test_windows_around_a_frequent_string_spread_over_tasks(documents):
     assert "RepartitionByExpression [shard" in plan and "RepartitionByExpression [start" not in plan
 
 
+def test_texts_without_ids_keep_their_own_marks(spark):
+    passage = "".join(random.Random(9).choices("abcdefgh ", k=120))
+    texts = spark.range(200_000).select(F.concat(F.lit(passage), "id").alias("text"))
+    pair = texts.groupBy(F.hash("text")).agg(F.sort_array(F.collect_list("text")).alias("same")).where("size(same) > 1")
+    docs = spark.createDataFrame([(None, x) for x in pair.first()["same"][:2]], "doc_id long, text string")
+    removed = sorted(r["n_removed"] for r in suffix_dedup.without_repeats(docs).collect())
+    assert removed[0] == 0 and removed[1] >= 120
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(300, 8)).round(2)
