@@ -16,11 +16,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from contrail.llm.id_runs import IdRuns
+from contrail.llm.id_runs import IdRuns, Merger
 from contrail.llm.pre_tokens import pre_tokens
 
 
@@ -32,9 +31,7 @@ def ranks(path: str) -> dict[bytes, int]:
 
 @lru_cache(maxsize=1)
 def merged_pieces(path: str) -> IdRuns:
-    """Merges each piece as one, whatever it holds."""
-    whole = tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks(path), special_tokens={})
-    return IdRuns(whole.encode_ordinary)
+    return IdRuns(Merger(ranks(path)))
 
 
 @lru_cache(maxsize=1)
@@ -46,9 +43,8 @@ def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def encode(texts: Iterable[str | None], path: str) -> list[np.ndarray]:
-    """All ids of each text, as unsigned 32-bit numbers."""
-    table = merged_pieces(path)
+def encode(texts: Iterable[str | None], table: IdRuns) -> list[np.ndarray]:
+    """All ids of each text by a table of pre-tokens, as unsigned 32-bit numbers."""
     texts = [t or "" for t in texts]
     parts: list[list[np.ndarray]] = [[np.empty(0, np.uint32)] for _ in texts]
     for numbers, pieces, bounds in pre_tokens(texts):
@@ -69,32 +65,12 @@ def decode(ids: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
     return flat[np.repeat(starts[ids] - offsets, sizes) + np.arange(sizes.sum())], offsets
 
 
-def encoded(text: Column, path: str) -> Column:
-    """Ids of a text column as little-endian unsigned 32-bit numbers."""
-
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([i.tobytes() for i in encode(texts, path)], dtype=object)
-
-    return F.pandas_udf(ids, "binary")(text)
-
-
-def decoded(ids: Column, path: str) -> Column:
-    """UTF-8 bytes of an ids column made by ``encoded``."""
-
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield pd.Series([decode(np.frombuffer(r, np.uint32), path)[0].tobytes() for r in rows], dtype=object)
-
-    return F.pandas_udf(texts, "binary")(ids)
-
-
 def round_trip(text: Column, path: str) -> Column:
     """Struct of a text column's ids and of what they decode to, in one pass through Python."""
 
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            ids = encode(texts, path)
+            ids = encode(texts, merged_pieces(path))
             yield pd.DataFrame({"ids": [i.tobytes() for i in ids],
                                 "decoded": [decode(i, path)[0].tobytes() for i in ids]})
 

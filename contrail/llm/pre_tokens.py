@@ -11,11 +11,11 @@ space whose last character is left to what follows.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 
 LETTER, NUMBER, OTHER, SHORT, LONG, BLANK, SPACE = range(7)  # SHORT, LONG: an apostrophe before 's or 're
 IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_BLANK, AFTER_SPACE, ONE_MORE, TWO_MORE, CLOSED = range(8)
@@ -39,9 +39,14 @@ def step(state: int, symbol: int) -> int:
 
 @lru_cache(maxsize=1)
 def classes() -> np.ndarray:
-    """The symbol of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    """The symbol of every code point; which are letters and numbers is asked of the tokenizer library."""
+    table = np.full(0x110000, OTHER, np.uint8)
+    points = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    for pattern, symbol in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER)):
+        finder = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = bytes(finder.encode_ordinary(points)).decode()
+        table[np.frombuffer(found.encode("utf-32-le"), np.uint32)] = symbol
     table[[ord(c) for c in WHITE_SPACE]] = SPACE
     table[ord(" ")] = BLANK
     return table

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import run_folder
@@ -18,8 +20,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
-    """Hand at most so many rows at a time to Python, as whole texts are large."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= rows:
-        spark.conf.set(setting, rows)
+def small_batches(spark: SparkSession, rows: int = 1_000, size: int = 32 << 20) -> None:
+    """Hand at most so many rows and about so many bytes at a time to Python, as whole texts are large.
+
+    Both settings stay with the session, as they are read when a plan runs; smaller ones are kept.
+    """
+    for setting, most in (("spark.sql.execution.arrow.maxRecordsPerBatch", rows),
+                          ("spark.sql.execution.arrow.maxBytesPerBatch", size)):
+        if not 0 < int(re.match(r"-?\d+", spark.conf.get(setting)).group()) <= most:
+            spark.conf.set(setting, most)

@@ -13,22 +13,33 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from threading import Timer
+from unicodedata import normalize
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-from contrail.llm.id_runs import ByteMerger, IdRuns
+from contrail.llm.id_runs import IdRuns, Merger, Runs, byte_ranks
 
 UNUSUAL = re.compile("[<\u0130-\U0010ffff]").search  # one may change how its neighbours are read
-DOUBLED = re.compile(r"[,.](?<=[\W_].) ").search  # a mark that is read together with the one before it
 CHUNK = 1 << 20  # characters of a text in memory as words at a time
 IDLE_SECONDS = 10  # after which a worker gives the memory of its words back
 
 
+@lru_cache(maxsize=1)
+def doubled() -> Callable[[str], re.Match | None]:
+    """Finds a comma or full stop that is read together with a mark before it.
+
+    Some letters, such as the dotted capital I, end in a mark once they are composed and lower-cased.
+    """
+    letters = filter(str.isalnum, map(chr, range(0x80, 0x110000)))
+    ending = "".join(c for c in letters if not normalize("NFC", c).lower()[-1].isalnum())
+    return re.compile(rf"[,.](?<=[\W_{ending}].) ").search
+
+
 def chunks(text: str) -> Iterator[str]:
     """The text in parts that end at a blank, so that no word is cut."""
     at = 0
@@ -54,18 +65,34 @@ class WordTokens:
         self.marks = {t["content"][0] for t in steps["added_tokens"]}
         if not self.marks <= {"<"}:
             raise ValueError(f"{path} has special tokens that do not start with <")
+        self.doubled = doubled()
         self.split = regex.compile(splits[0]).findall
-        self.merged = ByteMerger(self.tokenizer)
-        self.words = IdRuns(self.ids_of)
-
-    def ids_of(self, word: str) -> list[int]:
-        if word.isascii() and word.isalpha():
-            return self.merged(word.lower())
-        if not word:
-            return []
-        if not word.isascii() and max(word) >= "\u0130" or not self.marks.isdisjoint(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        return [i for piece in self.split(word.lower()) for i in self.merged(piece)]
+        self.merged = Merger(byte_ranks(self.tokenizer), word_ends=True)
+        self.words = IdRuns(self.runs_of)
+
+    def runs_of(self, words: list[str]) -> Runs:
+        """Ids of new words: plain ones split and merged together, the others by the whole tokenizer."""
+        pieces, counts, others = [], np.zeros(len(words), np.int64), {}
+        for i, word in enumerate(words):
+            if word.isascii() and word.isalpha():
+                pieces.append(word.lower())
+                counts[i] = 1
+            elif word and (not word.isascii() and max(word) >= "\u0130" or "\0" in word or not self.marks.isdisjoint(word)):
+                others[i] = word
+            elif word:
+                found = self.split(word.lower())
+                pieces += found
+                counts[i] = len(found)
+        ids, starts, lengths = self.merged(pieces)
+        ends = np.append(starts, len(ids))
+        last = np.cumsum(counts)
+        starts, lengths = ends[last - counts], ends[last] - ends[last - counts]
+        runs = [e.ids for e in self.tokenizer.encode_batch_fast(list(others.values()), add_special_tokens=False)]
+        if others:
+            at, sizes = list(others), np.array(list(map(len, runs)))
+            starts[at], lengths[at] = len(ids) + np.cumsum(sizes) - sizes, sizes
+            ids = np.concatenate((ids, *runs)).astype(np.int64)
+        return ids, starts, lengths
 
     def encode(self, text: str) -> np.ndarray:
         """All ids of a whole text, as unsigned 32-bit numbers."""
@@ -74,7 +101,7 @@ class WordTokens:
             if part.isascii() and "<" not in part or not UNUSUAL(part):
                 part = part.lower()
             part = part.replace("\n", " ")
-            if not DOUBLED(part):  # "word," is read as "word" and ",": fewer distinct words, same ids
+            if not self.doubled(part):  # "word," is read as "word" and ",": fewer distinct words, same ids
                 part = part.replace(", ", " , ").replace(". ", " . ")
             parts.append(self.words.joined(part.split(" "))[0])
         return np.concatenate(parts)

@@ -9,11 +9,11 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm import byte_bpe, packing, token_counts, token_files
+from contrail.llm import byte_bpe, packing, token_counts, token_files, word_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = ["'", "'re", "'LL", "s", "ve", "The", " ", " ", "\n", "\t", "12", "²", "!", ", ", ". ", "é", "\xa0", "\x1c", "東",
-         "<|endoftext|>", "Σ", "_"]
+         "<|endoftext|>", "Σ", "_", "İ", "\0", chr(0x10940), chr(0x1E5F1)]
 
 
 def texts():
@@ -21,10 +21,24 @@ def texts():
     return [None, "", *("".join(draw.choices(PARTS, k=draw.randint(1, 60))) for _ in range(400)), "long word " * 3000]
 
 
+def test_every_character_matches_the_libraries(tokenizers_dir):
+    points = [chr(c) for c in (*range(0xD800), *range(0xE000, 0x30000), *range(0xE0000, 0xE0200))]
+    some = ["a" + "".join(points[i:i + 50]) + " x" for i in range(0, len(points), 50)]
+    spaced = [f"{c}. {c}, b" for c in points if c.isalpha()][:20_000]
+    ranks = f"{tokenizers_dir}/byte_bpe_50k.tiktoken"
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.ranks(ranks), special_tokens={})
+    for text, ids in zip(some, byte_bpe.encode(some, byte_bpe.merged_pieces(ranks)), strict=True):
+        assert ids.tolist() == library.encode_ordinary(text)
+    words = f"{tokenizers_dir}/word_bpe_49k.json"
+    expected = Tokenizer.from_file(words).encode_batch(some + spaced, add_special_tokens=False)
+    for text, ids, wanted in zip(some + spaced, word_tokens.encoded(some + spaced, words, 2), expected, strict=True):
+        assert ids.tolist() == [*wanted.ids, 2], text
+
+
 def test_byte_ids_match_the_library_and_decode(tokenizers_dir):
     path = f"{tokenizers_dir}/byte_bpe_50k.tiktoken"
     library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=byte_bpe.ranks(path), special_tokens={})
-    for text, ids in zip(texts(), byte_bpe.encode(texts(), path), strict=True):
+    for text, ids in zip(texts(), byte_bpe.encode(texts(), byte_bpe.merged_pieces(path)), strict=True):
         assert ids.tolist() == library.encode_ordinary(text or "")
         assert byte_bpe.decode(ids, path)[0].tobytes().decode() == (text or "")
 
