@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (byte_bpe, chat, neighbours, packing, quality_rules, simhash, suffix_dedup, token_counts,
+from contrail.llm import (alignment, byte_bpe, chat, languages, neighbours, packing, quality_rules, simhash, suffix_dedup, token_counts,
                           token_files, url_rules)
 from contrail.llm.storage import small_batches
 from contrail.session import run_folder
 from contrail.sources.tables import read_table
 
 WORD_BPE, BYTE_BPE, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+PIECE_BPE = "piece_bpe_32k.model"
 
 ADDRESS_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
                  ("allow", "com/fr/"), ("block", "com/de/")]
@@ -86,3 +87,16 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, and whether it exceeds a context of 1024."""
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer match in each document."""
+    return alignment.align(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language; a fifth of them, drawn by id, teaches nothing and measures accuracy."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
+    model = languages.learned(docs.where(~F.col("held_out")))
+    return languages.with_language(docs.select("doc_id", "text", "held_out"), model).drop("text")
