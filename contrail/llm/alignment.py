@@ -31,13 +31,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from contrail.llm.byte_bpe import encode
-from contrail.llm.id_runs import IdRuns, Merger, byte_ranks
+from contrail.llm.id_runs import IdRuns, Merger, Numbered, byte_ranks
 from contrail.llm.pre_tokens import WHITE_SPACE
 from contrail.llm.storage import small_batches, stored
 
 RANGE = 1 << 16  # characters that one fragment covers
-BLOCK = 1 << 20  # characters of short texts that are aligned together
+BLOCK = 1 << 22  # characters of short texts that are aligned together
+TOGETHER = 1_000  # distinct words that are tokenised as one text
 FAN = 8  # fragments that one step of the tree composes
+NOT_SOLID = {"", *WHITE_SPACE}
 SAFE = re.compile(f"(?<=[^{WHITE_SPACE}]) ")
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # ids and end offsets of the first and second tokenizer
 
@@ -46,6 +48,7 @@ RANGES = "row long, doc_id long, number int, window string, skipped long, kept l
 FRAGMENT = ("row long, doc_id long, number int, good boolean, size long, closed boolean, head array<array<long>>, "
             "tail array<array<long>>, groups binary, pairs array<long>, times array<long>, "
             + ", ".join(f"{c} long" for c in COUNTS))
+# each document's distinct links are given by their places in its block's ``pairs``
 BLOCKS = ("pairs array<long>, holders array<int>, doc_ids array<long>, digests array<string>, distinct array<long>, "
           "slots binary, times binary, " + ", ".join(f"{c} array<long>" for c in COUNTS))
 
@@ -75,6 +78,30 @@ class Aligner:
             b = np.array(b, np.int64)
             yield good, (a.astype(np.int64), np.cumsum(self.first_sizes[a]), b, np.cumsum(self.second_sizes[b]))
 
+    def words(self, words: list[str]) -> tuple[np.ndarray, Tokens, np.ndarray]:
+        """Each word's place in a row of all (-1 if a tokenizer changes it), the row's tokens, and where words end.
+
+        No token crosses from a word to the next, so many go as one text; not behind white space, though.
+        """
+        closed = np.array([w[-1:] not in NOT_SOLID for w in words], bool)
+        whole = np.flatnonzero(closed)
+        parts = [whole[i:i + TOGETHER] for i in range(0, len(whole), TOGETHER)] + list(np.flatnonzero(~closed)[:, None])
+        order, found, at = [NOTHING[0]], [NOTHING], 0
+        while parts:
+            again = []
+            texts = ["".join([f" {words[i]}" for i in part]) for part in parts]
+            for part, (good, tokens) in zip(parts, self.tokens(texts), strict=True):
+                if good:
+                    order.append(part)
+                    found.append(moved(tokens, at))
+                    at += int(tokens[1][-1])
+                elif len(part) > 1:
+                    again += np.array_split(part, 2)
+            parts = again
+        row, places = np.concatenate(order), np.full(len(words), -1)
+        places[row] = np.arange(len(row))
+        return places, together(*found), np.cumsum([len(words[i].encode()) + 1 for i in row.tolist()], dtype=np.int64)
+
     def groups(self, tokens: Tokens, ends: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, dict]:
         """Closed groups spelled out for each stretch up to one of ``ends``, all links, their ends, and counts."""
         a, a_ends, b, b_ends = tokens
@@ -153,8 +180,8 @@ def moved(tokens: Tokens, by: int) -> Tokens:
     return a, a_ends + by, b, b_ends + by
 
 
-def together(left: Tokens, right: Tokens) -> Tokens:
-    return tuple(np.concatenate(both).astype(np.int64) for both in zip(left, right, strict=True))
+def together(*parts: Tokens) -> Tokens:
+    return tuple(np.concatenate(columns).astype(np.int64) for columns in zip(*parts, strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -183,14 +210,13 @@ def ranges(text: str, span: int) -> Iterator[tuple[str, int, int]]:
         at, begin = upto, before
 
 
-def as_block(documents: list[dict]) -> pd.DataFrame:
-    """One row for many documents: each one's distinct links by their place in the row's ``pairs``."""
-    pairs, slots = np.unique(np.concatenate([d["pairs"] for d in documents]), return_inverse=True)
-    row = {"pairs": pairs, "holders": np.bincount(slots, minlength=len(pairs)).astype(np.int32),
-           "doc_ids": [d["doc_id"] for d in documents], "digests": [d["digest"] for d in documents],
-           "distinct": [len(d["pairs"]) for d in documents], "slots": slots.astype(np.int32).tobytes(),
-           "times": np.concatenate([d["times"] for d in documents]).astype(np.int32).tobytes()}
-    return pd.DataFrame([row | {name: [int(d[name]) for d in documents] for name in COUNTS}])
+def as_block(doc_id: int | None, whole: dict) -> pd.DataFrame:
+    """The block of one long document."""
+    pairs = whole["pairs"]
+    row = {"pairs": pairs, "holders": np.ones(len(pairs), np.int32), "doc_ids": [doc_id], "digests": [digest(whole["groups"])],
+           "distinct": [len(pairs)], "slots": np.arange(len(pairs), dtype=np.int32).tobytes(),
+           "times": whole["times"].astype(np.int32).tobytes()}
+    return pd.DataFrame([row | {name: [int(whole[name])] for name in COUNTS}])
 
 
 def digest(groups: bytes) -> str:
@@ -198,25 +224,27 @@ def digest(groups: bytes) -> str:
 
 
 def aligned_texts(doc_ids: list, texts: list[str], tool: Aligner) -> pd.DataFrame:
-    """The block of many short texts, aligned in one go."""
-    nothing = {"digest": "", "pairs": NOTHING[0], "times": NOTHING[0], **dict.fromkeys(COUNTS, 0)}
-    documents = [{"doc_id": doc, **nothing} for doc in doc_ids]
-    wanted = [i for i, text in enumerate(texts) if text]
-    found = [(i, t) for i, (good, t) in zip(wanted, tool.tokens([f" {texts[i]}" for i in wanted]), strict=True) if good]
-    if found:
-        ends = np.cumsum([t[1][-1] for _, t in found])
-        tokens = tuple(np.concatenate(c) for c in zip(
-            *(moved(t, e - t[1][-1]) for (_, t), e in zip(found, ends, strict=True)), strict=True))
-        groups, pairs, links, counts = tool.groups(tokens, ends)
-        distinct, slots = np.unique(pairs, return_inverse=True)
-        owner = np.searchsorted(ends, links)
-        keys, times = np.unique(owner * len(distinct) + slots, return_counts=True)
-        cuts = np.searchsorted(keys, np.arange(1, len(found)) * len(distinct))
-        own_pairs, own_times = np.split(distinct[keys % len(distinct)], cuts), np.split(times, cuts)
-        for k, (i, _) in enumerate(found):
-            documents[i] |= {"digest": digest(groups[k]), "pairs": own_pairs[k], "times": own_times[k],
-                             **{name: counts[name][k] for name in COUNTS}}
-    return as_block(documents)
+    """The block of many short texts: each distinct word is aligned once, and a text joins its words' groups."""
+    numbers = Numbered()
+    words = [np.fromiter(map(numbers.__getitem__, SAFE.split(t) if t else ()), np.int64) for t in texts]
+    places, tokens, ends = tool.words(list(numbers))
+    groups, pairs, links, counts = tool.groups(tokens, ends)
+    distinct, slots = np.unique(pairs, return_inverse=True)
+    upto = np.searchsorted(links, ends, "right")
+
+    kept = [places[own] if (places[own] >= 0).all() else NOTHING[0] for own in words]
+    sizes = np.array(list(map(len, kept)), np.int64)
+    every, owner = np.concatenate([NOTHING[0], *kept]), np.repeat(np.arange(len(kept)), sizes)
+    many = counts["n_links"][every]
+    first = np.repeat((upto - counts["n_links"])[every] - (np.cumsum(many) - many), many)
+    keys, times = np.unique(np.repeat(owner, many) * len(distinct) + slots[first + np.arange(len(first))], return_counts=True)
+    of, slot = np.divmod(keys, max(1, len(distinct)))
+    used, slot = np.unique(slot, return_inverse=True)
+    row = {"pairs": distinct[used], "holders": np.bincount(slot, minlength=len(used)).astype(np.int32), "doc_ids": doc_ids,
+           "digests": [digest(b"".join(map(groups.__getitem__, own.tolist()))) for own in kept],
+           "distinct": np.bincount(of, minlength=len(kept)), "slots": slot.astype(np.int32).tobytes(),
+           "times": times.astype(np.int32).tobytes()}
+    return pd.DataFrame([row | {name: np.bincount(owner, counts[name][every], len(kept)).astype(np.int64) for name in COUNTS}])
 
 
 def alignments(docs: DataFrame, first: str, second: str, span: int) -> DataFrame:
@@ -261,7 +289,7 @@ def alignments(docs: DataFrame, first: str, second: str, span: int) -> DataFrame
                     whole = tool.joined([tool.closed(together(r["head"], NOTHING)), r])
                 else:
                     whole = tool.joined([])
-                yield as_block([whole | {"doc_id": doc, "digest": digest(whole["groups"])}])
+                yield as_block(doc, whole)
 
     small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -20,6 +20,14 @@ def keep_older_half(table: dict) -> None:
     table.update(older)
 
 
+class Numbered(dict):
+    """Numbers pieces in the order in which they are first met."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        return number
+
+
 class IdRuns(dict):
     """Maps pieces to numbers of stored runs; ``runs_of`` makes those of new pieces."""
 

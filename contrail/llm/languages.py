@@ -3,8 +3,8 @@
 A language's words are modelled letter by letter, each letter given the two
 before it, from a bounded sample of labelled documents.  A document is a mixture:
 expectation-maximisation shares its words out among the languages.  It starts
-with all of them and gives up the weakest as long as the likelihood loses less
-than the penalty for one more language.
+with all of them, gives up those that explain less than a word, and then the
+weakest as long as the likelihood loses less than the penalty for a language.
 
 Defined results: the language with the largest share is predicted, ties by name;
 a document without letters, or any document if nothing was learned, is ``und``
@@ -16,12 +16,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.id_runs import Numbered
 from contrail.llm.storage import small_batches
 from contrail.llm.word_tokens import chunks
 
@@ -87,41 +89,44 @@ class Languages:
         return np.add.reduceat(np.concatenate((np.zeros((2, len(self.names))), chance)) * own[:, None], begins)
 
     def shares(self, counted: list[Counter]) -> np.ndarray:
-        """Each document's share of each language; no document may be without words."""
-        slots: dict[str, int] = {}
-        words = np.array([slots.setdefault(w, len(slots)) for c in counted for w in c])
-        times = np.array([n for c in counted for n in c.values()], float)[:, None]
-        begins = np.cumsum([0, *map(len, counted[:-1])])
-        sizes = list(map(len, counted))
-        logs = self.likelihoods(list(slots))
-        top = logs.max(axis=1, keepdims=True)
-        chances = np.exp(np.maximum(logs - top, -30))[words]  # the common factor changes no comparison
-        total = np.add.reduceat(times, begins)
-
-        def settled(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            for _ in range(STEPS):
-                parts = chances * np.repeat(shares, sizes, axis=0)
-                whole = parts.sum(axis=1, keepdims=True)
-                shares = np.add.reduceat(parts * (times / whole), begins) / total
-            whole = (chances * np.repeat(shares, sizes, axis=0)).sum(axis=1, keepdims=True)
-            return shares, np.add.reduceat(times * np.log(whole), begins)[:, 0]
-
-        best, fit = settled(np.full((len(counted), len(self.names)), 1 / len(self.names)))
-        penalty = PENALTY * np.log(total[:, 0] + 1)
-        going = np.ones(len(counted), bool)
-        for _ in self.names[1:]:
-            weakest = np.where(best > 0, best, 2).argmin(axis=1)
-            fewer = best.copy()
-            fewer[np.arange(len(best)), weakest] = 0
-            rest = fewer.sum(axis=1, keepdims=True)
-            going &= rest[:, 0] > 0
-            fewer = np.where(going[:, None], fewer / np.where(rest > 0, rest, 1), best)
-            fewer, fewer_fit = settled(fewer)
-            going &= fewer_fit > fit - penalty
-            best, fit = np.where(going[:, None], fewer, best), np.where(going, fewer_fit, fit)
-            if not going.any():
+        """Each document's share of each language (row); no document may be without words."""
+        slots = Numbered()
+        words = np.fromiter(map(slots.__getitem__, chain.from_iterable(counted)), np.int64)
+        times = np.fromiter(chain.from_iterable(c.values() for c in counted), np.float32)
+        sizes = np.array(list(map(len, counted)))
+        logs = self.likelihoods(list(slots)).T
+        # a factor that all languages share changes no comparison
+        chances = np.exp(np.maximum(logs - logs.max(axis=0), -30)).astype(np.float32)[:, words]
+        best, fit, total = settled(chances, times, sizes, np.full((len(self.names), len(counted)), 1 / len(self.names)))
+        # what explains less than a word can't be worth its penalty
+        fewer, going = np.where(best * total < 1, 0, best), np.arange(len(counted))
+        fewer[best.argmax(axis=0), going] = best.max(axis=0)
+        fit = np.where((fewer == best).all(axis=0), fit, -np.inf)
+        for _ in self.names:
+            # documents whose mixture got simpler at a fair price go on
+            own = np.isin(np.repeat(np.arange(len(counted)), sizes), going)
+            simpler, simpler_fit, _ = settled(chances[:, own], times[own], sizes[going], fewer / fewer.sum(axis=0))
+            better = simpler_fit > fit[going] - PENALTY * np.log(total[going] + 1)
+            going, simpler = going[better], simpler[:, better]
+            best[:, going], fit[going] = simpler, simpler_fit[better]
+            several = (simpler > 0).sum(axis=0) > 1
+            going, fewer = going[several], simpler[:, several]
+            if not len(going):
                 break
-        return best
+            fewer[np.where(fewer > 0, fewer, 2).argmin(axis=0), np.arange(len(going))] = 0
+        return best.T
+
+
+def settled(chances: np.ndarray, times: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Shares after a few steps from given ones, the likelihood they give, and the number of words."""
+    begins = np.cumsum(sizes) - sizes
+    total = np.add.reduceat(times, begins, dtype=np.float64)
+    for step in range(STEPS + 1):
+        parts = chances * np.repeat(shares.astype(np.float32), sizes, axis=1)
+        whole = parts.sum(axis=0)
+        if step < STEPS:
+            shares = np.add.reduceat(parts * (times / whole), begins, axis=1, dtype=np.float64) / total
+    return shares, np.add.reduceat(times * np.log(whole), begins, dtype=np.float64), total
 
 
 def learned(labelled: DataFrame, each: int = LEARNED_FROM) -> Languages:

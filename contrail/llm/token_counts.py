@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm.id_runs import Merger, byte_ranks
+from contrail.llm.id_runs import Merger, Numbered, byte_ranks
 from contrail.llm.pre_tokens import pre_tokens
 from contrail.llm.storage import small_batches, stored
 
@@ -31,14 +32,6 @@ FREQUENCIES = ("pieces array<string>, doc_ids array<long>, special array<long>,
                "distinct array<long>, slots binary, times binary")
 
 
-class Numbered(dict):
-    """Numbers pieces in the order in which they are first met."""
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        return number
-
-
 @lru_cache(maxsize=1)
 def merger(path: str) -> Merger:
     return Merger(byte_ranks(Tokenizer.from_file(path)))
@@ -58,7 +51,7 @@ def frequencies(rows: list[tuple[int | None, str]], special: re.Pattern) -> dict
         for number, start, end in zip(numbers, bounds, bounds[1:], strict=False):
             owners[number].update(pieces[start:end])
     numbered = Numbered()
-    slots = np.fromiter((numbered[piece] for counted in times for piece in counted), np.int32)
+    slots = np.fromiter(map(numbered.__getitem__, chain.from_iterable(times)), np.int32)
     return {"slots": slots.tobytes(), "pieces": list(numbered), "doc_ids": [doc for doc, _ in rows],
             "times": np.fromiter((n for counted in times for n in counted.values()), np.int32).tobytes(),
             "special": [len(parts) - 1 for parts in between], "distinct": list(map(len, times)),
