@@ -13,12 +13,14 @@ levels of their size, each merge scans for long matches, and only the earliest
 of equal suffixes stays.
 
 Where suffixes begin alike but their surroundings differ, a match ends inside
-the sampled stretch.  Those stretches are fetched from the documents and
-compared window by window in the same way, shuffled by the windows' own hashes.
+the sampled stretch.  Those stretches are fetched from the documents, brought
+together by the string they share and compared window by window.  Around a string
+that occurs very often, windows are shuffled by their own hashes instead, which
+spreads them over all tasks.
 
 Defined results: null texts are empty; documents without an id come last; rows
 sharing an id are ordered by a hash of their text, and rows that also share the
-text count as one document.
+text count as one document; input columns named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -34,9 +36,12 @@ from pyspark.sql import functions as F
 from contrail.llm.storage import small_batches, stored
 
 GRAM = 32
-BATCH = 1 << 21  # bytes of text in one suffix array
+BATCH = 1 << 20  # bytes of text in one suffix array
+CROWDED = 20_000  # stretches around one string beyond which their windows are spread
 SUFFIX = np.dtype([("start", "u8"), ("more", "u8"), ("doc", "i8"), ("text", "i8"), ("at", "i4"), ("span", "i4")])
-MARKS = "doc long, text long, begin int, end int, start long"
+MARKS = "doc long, text long, begin int, end int, start long, crowded boolean"
+STRETCHES = "shard int, start long, doc long, text long, begin int, piece binary, rows binary"
+RESULTS = ("n_bytes", "kept", "n_removed", "n_spans")
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,7 +164,7 @@ def spans(found: np.ndarray) -> pd.DataFrame:
     first = np.flatnonzero(new)
     last = np.maximum.reduceat(end, first) if len(first) else end
     return pd.DataFrame({"doc": found["doc"][first], "text": found["text"][first], "begin": begin[first],
-                         "end": last, "start": None})
+                         "end": last, "start": None, "crowded": None})
 
 
 def planes(rows: np.ndarray) -> bytes:
@@ -202,16 +207,20 @@ def suffix_rows(parts: list[tuple[int, int, int, bytes]], length: int) -> np.nda
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({
-        "doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
-        "key": F.xxhash64("text"), "body": F.coalesce(F.col("text"), F.lit("")).cast("binary")})
-
-
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """(doc, text, begin, end): stretches of bytes that repeat earlier ones; they may overlap."""
-    small_batches(docs.sparkSession)
+    """(row, doc, key, body): whole rows with what orders, tells apart and fills documents."""
+    no_id = F.col("doc_id").isNull()
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where(no_id | (F.col("n") > 1))
+    # where ids tell all documents apart, the key is constant and costs nothing in a shuffle
+    key = F.lit(0).cast("long") if unclear.isEmpty() else F.xxhash64("text")
+    return docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"),
+                       key.alias("key"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("body"))
+
+
+def repeated_spans(bodies: DataFrame, length: int = 100) -> DataFrame:
+    """(doc, text, begin, end): stretches of ``bodies(doc, key, body)`` that repeat earlier ones; they may overlap."""
+    small_batches(bodies.sparkSession)
     packet = "shard int, rows binary"
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 4 * int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = np.uint64(-(-(1 << 64) // shards))  # of a shard's key range
 
     def packets(unsorted: np.ndarray) -> pd.DataFrame:
@@ -229,45 +238,80 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         for parts in text_parts(batches, length):
             yield packets(suffix_rows(parts, length))
 
+    def add(index: Levels, packed: bytes) -> None:
+        rows = from_planes(packed)
+        if len(rows) and rows["span"][0] < 0:
+            rows["span"] *= -1
+            index.marks.append(rows)
+        else:
+            index.add(rows)
+
     def matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = Levels()
         for batch in batches:
-            for rows in map(from_planes, batch["rows"]):
-                if len(rows) and rows["span"][0] < 0:
-                    rows["span"] *= -1
-                    index.marks.append(rows)
-                else:
-                    index.add(rows)
+            for packed in batch["rows"]:
+                add(index, packed)
             yield index.marked()
         rows = index.all()
         yield index.marked()
-        same = rows["start"][1:] == rows["start"][:-1]
-        unclear = rows[np.append(same, False) | np.insert(same, 0, False)] if len(rows) else rows
+        _, first, times = np.unique(rows["start"], return_index=True, return_counts=True)
+        around = np.repeat(times, times)  # rows are in the order of their starts
+        unclear, around = rows[around > 1], around[around > 1]
         yield pd.DataFrame({"doc": unclear["doc"], "text": unclear["text"], "begin": unclear["at"],
-                            "end": unclear["at"] + unclear["span"], "start": unclear["start"].view(np.int64)})
+                            "end": unclear["at"] + unclear["span"], "start": unclear["start"].view(np.int64),
+                            "crowded": around > CROWDED})
 
-    bodies = keyed(docs).select("doc", "key", "body")
-    found = stored(bodies.mapInPandas(arrays, packet).repartition("shard").mapInPandas(matches, MARKS), "suffix-matches")
+    suffixes = bodies.select("doc", "key", "body").mapInPandas(arrays, packet).repartition("shard")
+    found = stored(suffixes.mapInPandas(matches, MARKS), "suffix-matches")
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         for batch in batches:
+            plain = []
             for doc, key, text, asked in zip(batch["doc"], batch["key"], batch["body"], batch["asked"], strict=True):
                 for a in asked:
-                    held.append((doc, key, a["begin"], a["start"], text[a["begin"]:a["end"]]))
-                    size += len(held[-1][-1])
+                    piece = doc, key, a["begin"], a["start"], text[a["begin"]:a["end"]]
+                    if not a["crowded"]:
+                        plain.append((a["start"] % shards, a["start"], doc, key, a["begin"], piece[-1], None))
+                        continue
+                    held.append(piece)
+                    size += len(piece[-1])
                     if size >= BATCH:
-                        yield packets(window_rows(held, length))
+                        yield packets(window_rows(held, length)).reindex(columns=columns)
                         held, size = [], 0
+            yield pd.DataFrame(plain, columns=columns)
+        if held:
+            yield packets(window_rows(held, length)).reindex(columns=columns)
+
+    def compared(pieces: list[tuple[int, int, int, int, bytes]]) -> pd.DataFrame:
+        marks: list[np.ndarray] = [np.empty(0, SUFFIX)]
+        merged([window_rows(pieces, length)], marks)
+        return spans(np.concatenate(marks))
+
+    def settled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, held, size = Levels(), [], 0
+        for batch in batches:
+            for _, start, doc, key, begin, piece, rows in batch.itertuples(index=False):
+                if rows is not None:
+                    add(index, rows)
+                    continue
+                if size >= BATCH and start != held[-1][3]:
+                    yield compared(held)
+                    held, size = [], 0
+                held.append((int(doc), int(key), int(begin), int(start), piece))
+                size += len(piece)
+            yield index.marked()
         if held:
-            yield packets(window_rows(held, length))
+            yield compared(held)
+        index.all()
+        yield index.marked()
 
+    columns = [part.split()[0] for part in STRETCHES.split(", ")]
     asked = found.where("start is not null").groupBy("doc", F.col("text").alias("key")).agg(
-        F.collect_list(F.struct("begin", "end", "start")).alias("asked"))
-    fetched = bodies.join(asked, ["doc", "key"]).dropDuplicates(["doc", "key"])
-    # windows travel by their own hashes, so those around a frequent string spread over all tasks
-    unclear = fetched.mapInPandas(windows, packet).repartition("shard").mapInPandas(matches, MARKS)
-    return found.unionByName(unclear).where("start is null").drop("start")
+        F.collect_list(F.struct("begin", "end", "start", "crowded")).alias("asked"))
+    fetched = bodies.select("doc", "key", "body").join(asked, ["doc", "key"]).dropDuplicates(["doc", "key"])
+    unclear = fetched.mapInPandas(stretches, STRETCHES).repartition("shard").sortWithinPartitions("start")
+    return found.unionByName(unclear.mapInPandas(settled, MARKS)).where("start is null").select("doc", "text", "begin", "end")
 
 
 def window_rows(stretches: list[tuple[int, int, int, int, bytes]], length: int) -> np.ndarray:
@@ -308,17 +352,18 @@ def without_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -
 
     As text, ``kept`` lacks characters that a cut went through.
     """
-    marks = repeated_spans(docs, length).groupBy("doc", F.col("text").alias("key")).agg(
+    rows = keyed(docs)
+    marks = repeated_spans(rows, length).groupBy("doc", F.col("text").alias("key")).agg(
         F.collect_list(F.struct("begin", "end")).alias("marks"))
 
     def removal(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for bodies, found in batches:
-            rows = pd.DataFrame([cut(b, m) for b, m in zip(bodies, found, strict=True)],
+            left = pd.DataFrame([cut(b, m) for b, m in zip(bodies, found, strict=True)],
                                 columns=["kept", "n_removed", "n_spans"])
-            yield rows.assign(kept=[k.decode("utf-8", "ignore") for k in rows["kept"]]) if as_text else rows
+            yield left.assign(kept=[k.decode("utf-8", "ignore") for k in left["kept"]]) if as_text else left
 
     cleaned: Column = F.pandas_udf(
         removal, f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")("body", "marks")
-    rows = keyed(docs).join(marks, ["doc", "key"], "left").withColumn("_cut", cleaned)
-    return rows.withColumn("n_bytes", F.octet_length("body").cast("long")).select(
-        *docs.columns, "n_bytes", "_cut.kept", "_cut.n_removed", "_cut.n_spans")
+    texts = rows.join(marks, ["doc", "key"], "left").withColumn("cut", cleaned)
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in RESULTS]
+    return texts.select(*others, F.octet_length("body").cast("long").alias("n_bytes"), "cut.*")

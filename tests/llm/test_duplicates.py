@@ -83,10 +83,19 @@ def test_repeated_passages_match_brute_force(documents):
     assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == without_repeats(texts)
 
 
-def test_windows_around_a_frequent_string_spread_over_tasks(documents):
-    spans = suffix_dedup.repeated_spans(documents(["wind " * 30, "sea " * 40]))
-    plan = spans._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression [shard" in plan and "RepartitionByExpression [start" not in plan
+def test_stretches_around_a_frequent_string(spark):
+    passage = "".join(random.Random(9).choices("abcdefgh ", k=120))
+    count = suffix_dedup.CROWDED + 5
+    texts = [f"{i // 2:08x}"[::-1] + passage + f"{i * 7919:08x}"[::-1] for i in range(count)]
+    rows = suffix_dedup.without_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == without_repeats(texts)
+
+
+def test_result_columns_replace_those_of_the_input(spark):
+    docs = spark.createDataFrame([(1, "x" * 150, 5, "a", 7)], "doc_id long, text string, kept int, marks string, key int")
+    row = suffix_dedup.without_repeats(docs).first()
+    assert (row["marks"], row["key"], row["n_removed"]) == ("a", 7, 149)
+    assert suffix_dedup.without_repeats(docs.limit(0)).collect() == []
 
 
 def test_texts_without_ids_keep_their_own_marks(spark):
