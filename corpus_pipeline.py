@@ -16,20 +16,24 @@ from contrail.llm.storage import stored
 from contrail.sources.tables import read_table
 
 
+def carried(docs: DataFrame) -> DataFrame:
+    """Ids and texts with their whole rows beside them, so that no stage's columns meet those of the table."""
+    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return quality_rules.judge(docs).where("kept").select(*docs.columns)
+    return quality_rules.judge(carried(docs)).where("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return simhash.one_of_each(docs)
+    return simhash.one_of_each(carried(docs)).select("document.*")
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts lose repeated passages; a document of which nothing is left goes."""
-    cleaned = suffix_dedup.without_repeats(docs, as_text=True)
-    n_chars = F.length("kept").cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumns({"text": F.col("kept"), "n_chars": n_chars}) \
-        .where("n_chars > 0").select(*docs.columns)
+    cleaned = suffix_dedup.without_repeats(carried(docs), as_text=True).where("kept <> ''")
+    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    return cleaned.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
