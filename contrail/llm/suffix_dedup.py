@@ -37,7 +37,7 @@ from contrail.llm.storage import small_batches, stored
 
 GRAM = 32
 BATCH = 1 << 20  # bytes of text in one suffix array
-CROWDED = 20_000  # stretches around one string beyond which their windows are spread
+CROWDED = 10_000  # stretches around one string beyond which their windows are spread
 SUFFIX = np.dtype([("start", "u8"), ("more", "u8"), ("doc", "i8"), ("text", "i8"), ("at", "i4"), ("span", "i4")])
 MARKS = "doc long, text long, begin int, end int, start long, crowded boolean"
 STRETCHES = "shard int, start long, doc long, text long, begin int, piece binary, rows binary"
@@ -45,14 +45,14 @@ RESULTS = ("n_bytes", "kept", "n_removed", "n_spans")
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1)
-def powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A number for each byte value, and the powers of an odd base and of its inverse."""
     values = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
     base = 0xD1342543DE82EF95
     tables = []
     for factor in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(BATCH + (1 << 16), factor, np.uint64)
+        steps = np.full(size, factor, np.uint64)
         steps[0] = 1
         tables.append(np.multiply.accumulate(steps))
     return values, tables[0], tables[1]
@@ -62,7 +62,8 @@ class Hashes:
     """Hashes of any stretch of a buffer, equal for equal bytes."""
 
     def __init__(self, data: np.ndarray):
-        values, up, self.down = powers()
+        usual = BATCH + (1 << 16)  # all stretches around one string can come to more
+        values, up, self.down = powers(usual if len(data) < usual else 2 << len(data).bit_length())
         self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * up[:len(data)])))
 
     def of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
