@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
-PIECES_KEPT = 500_000  # about 100 MB in a worker; beyond that the newer half goes, as frequent pieces come early
+PIECES_KEPT = 300_000  # about 60 MB in a worker; beyond that the newer half goes, as frequent pieces come early
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray]  # ids, and each piece's start and length among them
 
 

@@ -33,9 +33,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """(row_id, doc_id, piece, start, length, ids_crc32): documents cut only where they exceed a sequence."""
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in encoded(batches, tokenizer, end_id):
             sizes, sums = [], []
-            for ids in encoded(texts, tokenizer, end_id):
+            for ids in texts:
                 sizes.append(len(ids))
                 sums.append([zlib.crc32(ids[a:a + capacity].tobytes()) for a in range(0, len(ids), capacity)])
             yield pd.DataFrame({"n_tokens": sizes, "sums": sums})

@@ -19,6 +19,7 @@ rows that share an id are ordered by text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -104,9 +105,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int =
         schema = pa.schema([("part", pa.int32()), ("part_start", pa.int64()), ("n_ids", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64()))]
                            + [(p, pa.binary()) for p in PARTS])
-        for batch in batches:
-            texts = (t.as_py() for t in batch.column("text"))
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded(texts, tokenizer, end_id), strict=True):
+        doc_batches, text_batches = tee(batches)
+        texts = ((t.as_py() for t in batch.column("text")) for batch in text_batches)
+        for batch, encoded_texts in zip(doc_batches, encoded(texts, tokenizer, end_id), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded_texts, strict=True):
                 doc_ids.append(doc_id)
                 runs.append(ids)
                 held += len(ids)

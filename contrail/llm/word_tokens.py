@@ -15,7 +15,6 @@ import json
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from threading import Timer
 from unicodedata import normalize
 
 import numpy as np
@@ -26,7 +25,6 @@ from contrail.llm.id_runs import IdRuns, Merger, Runs, byte_ranks
 
 UNUSUAL = re.compile("[<\u0130-\U0010ffff]").search  # one may change how its neighbours are read
 CHUNK = 1 << 20  # characters of a text in memory as words at a time
-IDLE_SECONDS = 10  # after which a worker gives the memory of its words back
 
 
 @lru_cache(maxsize=1)
@@ -107,28 +105,20 @@ class WordTokens:
         return np.concatenate(parts)
 
 
-idle: Timer | None = None
-
-
 @lru_cache(maxsize=1)
 def word_tokens(path: str) -> WordTokens:
     """One table of words in each worker process."""
     return WordTokens(path)
 
 
-def encoded(texts: Iterable[str | None], path: str, end_id: int) -> Iterator[np.ndarray]:
-    """Each text's ids with the end id behind them; null counts as empty.
+def encoded(batches: Iterable[Iterable[str | None]], path: str, end_id: int) -> Iterator[Iterator[np.ndarray]]:
+    """Each text's ids with the end id behind them, batch by batch; null counts as empty.
 
-    Spark keeps idle Python workers, whose tables would take memory from the
-    stages that follow, so a table goes once no text has come for a while.
+    Spark keeps idle Python workers, whose words would take memory from the
+    stages that follow, so a task's words go when its last batch is done.
     """
-    global idle
-    if idle:
-        idle.cancel()
     table = word_tokens(path)
     end = np.array([end_id], np.uint32)
-    for text in texts:
-        yield np.concatenate((table.encode(text or ""), end))
-    idle = Timer(IDLE_SECONDS, word_tokens.cache_clear)
-    idle.daemon = True
-    idle.start()
+    for texts in batches:
+        yield (np.concatenate((table.encode(text or ""), end)) for text in texts)
+    table.words = IdRuns(table.runs_of)

@@ -31,7 +31,7 @@ def test_every_character_matches_the_libraries(tokenizers_dir):
         assert ids.tolist() == library.encode_ordinary(text)
     words = f"{tokenizers_dir}/word_bpe_49k.json"
     expected = Tokenizer.from_file(words).encode_batch(some + spaced, add_special_tokens=False)
-    for text, ids, wanted in zip(some + spaced, word_tokens.encoded(some + spaced, words, 2), expected, strict=True):
+    for text, ids, wanted in zip(some + spaced, next(word_tokens.encoded([some + spaced], words, 2)), expected, strict=True):
         assert ids.tolist() == [*wanted.ids, 2], text
 
 
