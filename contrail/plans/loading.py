@@ -33,6 +33,7 @@ class LoadResult:
     rejected: DataFrame   # (upload_id, line_no, problem)
     skipped_files: DataFrame  # (upload_id, reason)
     preview: DataFrame    # first five data lines of each file
+    ranges: DataFrame     # (upload_id, first_id, last_id): the ids each upload's rows got
 
 
 def owner_id(store: ResultStore, owners: DataFrame, username: str = DEFAULT_OWNER,
@@ -46,33 +47,49 @@ def owner_id(store: ResultStore, owners: DataFrame, username: str = DEFAULT_OWNE
     return found
 
 
+def parsed_uploads(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Data lines of all ``uploads``, parsed once for every load and stored by kind."""
+    files = uploads.select("upload_id", "kind")
+    own = lines.join(files.select("upload_id"), "upload_id", "left_semi")
+    parsed = parse_lines(own, file_layout(own)).join(files, "upload_id")
+    path = run_folder(uploads.sparkSession, "parsed-uploads")
+    parsed.write.partitionBy("kind").parquet(path)
+    return uploads.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
 def build_load(uploads: DataFrame, lines: DataFrame, kind: str, user_id: int, after: int,
-               where: tuple[str, str] | None = None) -> LoadResult:
+               where: tuple[str, str] | None = None, parsed: DataFrame | None = None) -> LoadResult:
     """The rows a load of every ``kind`` upload would add, numbered after ``after``.
 
-    Nothing is written; ``stored`` is left as the new rows.
+    Nothing is written; ``stored`` is left as the new rows.  ``parsed`` saves
+    parsing when several kinds are loaded from the same uploads.
     """
     spec = KINDS[kind]
     files = uploads.where(F.col("kind") == kind).select("upload_id", "uploaded_at")
     kind_lines = lines.join(files.select("upload_id"), "upload_id", "left_semi")
-    parsed = parse_lines(kind_lines, file_layout(kind_lines))
+    if parsed is None:
+        parsed = parse_lines(kind_lines, file_layout(kind_lines))
+    else:
+        parsed = parsed.where(F.col("kind") == kind)
     staged = stage(parsed, spec, where)
     ordered = staged.rows.join(files, "upload_id")
     numbered = number_rows(ordered, ["uploaded_at", "upload_id", "line_no"], start=after + 1)
     loaded = numbered.select("id", F.lit(user_id).cast("long").alias("user_id"),
                              *[f.column for f in spec.fields])
+    ranges = numbered.groupBy("upload_id").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     return LoadResult(stored=loaded, loaded=loaded, rejected=staged.rejected,
-                      skipped_files=staged.skipped_files, preview=preview(kind_lines))
+                      skipped_files=staged.skipped_files, preview=preview(kind_lines), ranges=ranges)
 
 
 def import_results(uploads: DataFrame, lines: DataFrame, owners: DataFrame, kind: str,
                    store: ResultStore, where: tuple[str, str] | None = None,
-                   username: str = DEFAULT_OWNER, dry_run: bool = False) -> LoadResult:
+                   username: str = DEFAULT_OWNER, dry_run: bool = False,
+                   parsed: DataFrame | None = None) -> LoadResult:
     """Load every upload of ``kind`` into its stored table (or only plan it, for a dry run)."""
     spec = KINDS[kind]
     user = owner_id(store, owners, username, dry_run)
     after = store.largest_id(spec.table) if spec.ids == "restart" else store.issued(spec.table)
-    result = build_load(uploads, lines, kind, user, after, where)
+    result = build_load(uploads, lines, kind, user, after, where, parsed)
     if not dry_run:
         store.append(spec.table, result.loaded)
         added = store.read(spec.table).agg(F.max("id")).first()[0]

@@ -241,12 +241,11 @@ def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None
     """Load uploaded files as they arrive, each kind into its stored table.
 
     Uploads and their lines stream into staging sinks, in any order and split
-    at will.  Nothing tells when a file is complete, so once both streams have
-    caught up, the stored tables get a new version made from everything staged:
-    a file whose lines come late or in parts is loaded whole as soon as they
-    are there, and never twice.  Returns stored rows per kind.
+    at will.  Then only uploads that the stored ledger lacks, or that have more
+    lines than it says, are parsed and appended; see ``contrail.plans.ledger``.
+    Returns stored rows per kind.
     """
-    from contrail.plans.loading import DEFAULT_OWNER, build_load, owner_id
+    from contrail.plans.ledger import load_arrivals
     from contrail.schemas import KINDS
     from contrail.sources.tables import read_table
 
@@ -259,13 +258,8 @@ def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None
                             .option("checkpointLocation", f"{work}/checkpoints/{name}"))
         staged[name] = appended(spark, f"{work}/{name}", stream.schema)
     store = ResultStore(spark, f"{work}/store")
-    user = owner_id(store, read_table(spark, data_dir, "owners"), DEFAULT_OWNER)
-    uploads = staged["uploads"].dropDuplicates(["upload_id"])
-    counts = []
-    for spec in KINDS.values():
-        result = build_load(uploads, staged["upload_lines"], spec.kind, user, 0)
-        store.replace(spec.table, result.loaded)
-        store.replace(f"{spec.table}_rejects", result.rejected)
-        counts.append(store.read(spec.table).agg(F.count("*").alias("rows"))
-                      .select(F.lit(spec.kind).alias("kind"), "rows"))
-    return reduce(DataFrame.unionByName, counts)
+    load_arrivals(store, staged["uploads"].dropDuplicates(["upload_id"]), staged["upload_lines"],
+                  read_table(spark, data_dir, "owners"))
+    return reduce(DataFrame.unionByName, [
+        store.read(spec.table, spec.schema).agg(F.count("*").alias("rows"))
+        .select(F.lit(spec.kind).alias("kind"), "rows") for spec in KINDS.values()])
