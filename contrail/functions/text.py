@@ -94,10 +94,36 @@ def whole_number(c: Column | str, type_name: str = "bigint") -> Column:
     return F.when(is_whole_number(c), digits.try_cast(type_name))
 
 
+def _fixed_point(text: Column) -> Column:
+    """A decimal text with at most 18 places and no exponent, for casting before it is rounded to fewer places.
+
+    If any digit is lost, the last place is 1, so a number just beyond a rounding half stays beyond it.
+    """
+    zeros = 60  # more than any number that fits can need
+
+    def first(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1)
+
+    whole = first(r"\A[+-]?([0-9]*)")
+    digits = F.concat(whole, first(r"\.([0-9]*)"))
+    exponent = first(r"[eE]([+-]?[0-9]+)\z")
+    power = F.when(exponent == "", 0).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(exponent.startswith("-"), -10**6).otherwise(10**6)))
+    point = F.length(whole) + F.greatest(F.lit(-10**6), F.least(F.lit(10**6), power))
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(0), F.least(F.lit(zeros), -point))), digits,
+                      F.repeat(F.lit("0"), F.greatest(F.lit(0), F.least(F.lit(zeros), point - F.length(digits)))))
+    places = F.substr(padded, F.greatest(F.lit(0), point) + 1)
+    lost = F.when(F.substr(places, F.lit(18)).rlike("[1-9]"), "1").otherwise("0")
+    return F.concat(first(r"\A([+-]?)"), F.lit("0"), F.substr(padded, F.lit(1), F.greatest(F.lit(0), point)), F.lit("."),
+                    F.rpad(F.substr(places, F.lit(1), F.lit(17)), 17, "0"), lost)
+
+
 def decimal_4(c: Column | str) -> Column:
-    """A decimal text rounded half-even to four places as decimal(10,4)."""
+    """A decimal text rounded half-even to four places as decimal(10,4), decided on all its digits."""
     c = _col(c)
-    exact = c.try_cast("decimal(38,18)")
+    # most numbers are short and exact as they are; the array binds the text once
+    exact = F.when(c.rlike(r"\A[+-]?[0-9]*\.?[0-9]{0,18}\z"), c.try_cast("decimal(38,18)")).otherwise(
+        F.element_at(F.transform(F.array(c), _fixed_point), 1).try_cast("decimal(38,18)"))
     return F.when(is_decimal_number(c), F.bround(exact, 4).try_cast("decimal(10,4)"))
 
 

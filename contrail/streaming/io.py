@@ -86,10 +86,10 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(committed_batches(spark, path))
 
 
-def all_batches(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """Rows of every committed batch (optionally only batches < ``below``)."""
+def all_batches(spark: SparkSession, path: str, schema: T.StructType | str, above: int = -1) -> DataFrame:
+    """Rows of every committed batch (optionally only batches > ``above``)."""
     chosen = committed_batches(spark, path)
-    folders = [f for b, f in sorted(chosen.items()) if below is None or b < below]
+    folders = [f for b, f in sorted(chosen.items()) if b > above]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

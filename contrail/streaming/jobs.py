@@ -9,9 +9,9 @@ resumes from its checkpoints, so no row is counted twice and none is skipped.
   are small (one row per country, channel, hour or tier) and are written whole
   per batch.
 * Tweets count with the values of their latest crawl.  A streaming
-  aggregation keyed by tweet_id keeps the values of the newest crawl seen and,
-  in update mode, emits them for every tweet a batch touches; the result
-  counts tweets by the values of their last emitted update.
+  aggregation keyed by tweet_id tells for every tweet that a batch touches which
+  group it counted in before and which it counts in now; a refresh adds these
+  changes to the stored counts and reads no earlier tweets.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from contrail.session import run_folder
 from contrail.sources.tables import table_path
 from contrail.sources.store import ResultStore
 from contrail.streaming.io import (
-    all_batches, appended, batch_folder_writer, latest_batch, run_until_caught_up, stream_table,
+    all_batches, appended, batch_folder_writer, batch_ids, latest_batch, run_until_caught_up, stream_table,
 )
 
-LATEST = "k long, g1 string, g2 string, batch_id long"
+CHANGES = "g1 string, g2 string, change long"
 
 # Reference SQL (DuckDB) of the final results once every row has arrived.
 STREAM_COUNTRY_COUNTS_SQL = f"""
@@ -69,36 +69,56 @@ def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return (work_dir or run_folder(spark, name)).rstrip("/")
 
 
-def latest_values(stream: DataFrame, key: str, version: str, g1: Column,
-                  g2: Column | None = None) -> DataFrame:
-    """Streaming aggregation: each key's group values at its newest version.
+def group_changes(stream: DataFrame, key: str, version: str, g1: Column, g2: Column | None = None) -> DataFrame:
+    """Streaming aggregation: (before, after) group of every key that a batch touches.
 
-    Runs in update mode, so every batch emits the current values of the keys
-    it touched; the state (one small row per key) lives in the state store.
+    A key belongs to the group of its newest version.  The state holds the few
+    versions of a key with the time of the batch that brought each, so what
+    counted before this batch is known and can be taken back.
     """
-    values = F.struct(g1.cast("string").alias("g1"),
-                      (g2 if g2 is not None else F.lit(None)).cast("string").alias("g2"))
-    return stream.groupBy(key).agg(F.max_by(values, F.col(version)).alias("cur"))
+    group = F.struct(g1.cast("string").alias("g1"), (g2 if g2 is not None else F.lit(None)).cast("string").alias("g2"))
+    seen = F.struct(F.col(version).alias("version"), F.current_timestamp().alias("arrived"), group.alias("group"))
+    versions = stream.select(key, seen.alias("seen")).groupBy(key).agg(F.sort_array(F.collect_set("seen")).alias("seen"))
+    now = F.array_max(F.transform("seen", lambda v: v["arrived"]))
+    earlier = F.filter("seen", lambda v: v["arrived"] < now)
+    return versions.select(F.try_element_at(earlier, F.lit(-1))["group"].alias("before"),
+                           F.element_at("seen", -1)["group"].alias("after"))
 
 
-def _run_latest(latest: DataFrame, key: str, work: str) -> None:
-    sink = batch_folder_writer(f"{work}/latest")
+def _run_changes(changes: DataFrame, work: str) -> None:
+    """Write by how much each batch changes the count of each group."""
+    sink = batch_folder_writer(f"{work}/changes")
 
     def write(df: DataFrame, batch_id: int) -> None:
-        sink(df.select(F.col(key).alias("k"), F.col("cur.g1").alias("g1"), F.col("cur.g2").alias("g2"),
-                       F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        moves = df.where(~F.col("before").eqNullSafe(F.col("after"))).select(F.explode(F.array(
+            F.struct(F.col("before.g1").alias("g1"), F.col("before.g2").alias("g2"), F.lit(-1).alias("change")),
+            F.struct(F.col("after.g1").alias("g1"), F.col("after.g2").alias("g2"), F.lit(1).alias("change")))).alias("m"))
+        sink(moves.select("m.*").where("g1 is not null").groupBy("g1", "g2")
+             .agg(F.sum("change").cast("long").alias("change")), batch_id)
 
-    run_until_caught_up(latest.writeStream.outputMode("update").foreachBatch(write)
-                        .option("checkpointLocation", f"{work}/checkpoints/latest"))
+    run_until_caught_up(changes.writeStream.outputMode("update").foreachBatch(write)
+                        .option("checkpointLocation", f"{work}/checkpoints/changes"))
 
 
 def _group_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Count keys by the values of their last emitted update."""
-    history = all_batches(spark, f"{work}/latest", LATEST)
-    current = history.groupBy("k").agg(F.max_by(F.struct("g1", "g2"), "batch_id").alias("cur"))
-    return (current.where(F.col("cur.g1").isNotNull())
-            .groupBy(F.col("cur.g1").alias("g1"), F.col("cur.g2").alias("g2"))
-            .agg(F.count("*").alias("count")))
+    """Stored counts with the changes of the batches since; both are kept for the next refresh."""
+    store = ResultStore(spark, f"{work}/counts")
+    newest = max(batch_ids(spark, f"{work}/changes"), default=-1)
+    counted = -1
+    changes = all_batches(spark, f"{work}/changes", CHANGES)
+    if store.exists("totals"):
+        totals = store.read("totals")
+        counted = totals.agg(F.max("batch_id")).first()[0]
+        since = all_batches(spark, f"{work}/changes", CHANGES, above=counted)
+        changes = totals.where("g1 is not null").select("g1", "g2", F.col("count").alias("change")).unionByName(since)
+    if newest > counted:
+        # a row without a group keeps the batch number when nothing is counted
+        mark = spark.createDataFrame([(None, None, 0)], CHANGES)
+        store.replace("totals", changes.unionByName(mark).groupBy("g1", "g2").agg(F.sum("change").alias("count"))
+                      .withColumn("batch_id", F.lit(newest).cast("long")))
+    elif not store.exists("totals"):
+        return spark.createDataFrame([], "g1 string, g2 string, count long")
+    return store.read("totals").where("g1 is not null and count > 0").select("g1", "g2", "count")
 
 
 def stream_airline_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -106,7 +126,7 @@ def stream_airline_counts(spark: SparkSession, data_dir: str, work_dir: str | No
     """Distinct tweets per airline of their latest crawl, kept current over a stream."""
     work = _work(spark, work_dir, "stream-airline-counts")
     tweets = stream_table(spark, table_path(data_dir, "tweets"), files_per_batch=files_per_batch)
-    _run_latest(latest_values(tweets, "tweet_id", "crawled_at", F.col("airline")), "tweet_id", work)
+    _run_changes(group_changes(tweets, "tweet_id", "crawled_at", F.col("airline")), work)
     return _group_counts(spark, work).select(F.col("g1").alias("airline"), F.col("count").cast("long"))
 
 
@@ -117,9 +137,9 @@ def stream_top_reasons(spark: SparkSession, data_dir: str, work_dir: str | None
     tweets = stream_table(spark, table_path(data_dir, "tweets"), files_per_batch=files_per_batch)
     counted = ((norm_label("airline_sentiment") == "negative") & F.col("airline").isNotNull()
                & ~is_blank("negative_reason"))
-    latest = latest_values(tweets, "tweet_id", "crawled_at",
-                           F.when(counted, F.col("airline")), F.when(counted, strip("negative_reason")))
-    _run_latest(latest, "tweet_id", work)
+    changes = group_changes(tweets, "tweet_id", "crawled_at",
+                            F.when(counted, F.col("airline")), F.when(counted, strip("negative_reason")))
+    _run_changes(changes, work)
     counts = _group_counts(spark, work).select(
         F.col("g1").alias("airline"), F.col("g2").alias("reason"), F.col("count").cast("long"))
     ranked = Window.partitionBy("airline").orderBy(F.desc("count"), F.asc("reason"))

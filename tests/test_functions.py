@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_EVEN, Context, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,6 +37,28 @@ def test_decimal_rounds_half_even(spark):
     assert got == [Decimal("0.1234"), Decimal("0.1236"), Decimal("0.0010"), Decimal("0.9237"), None, None]
 
 
+def test_decimals_round_on_all_their_digits(spark):
+    draw = random.Random(4)
+    texts = ["0.000050000000000000000001", "0.00005", "-0.00015000000000000000000", "5.0000000000000000000001e-5", "5e-5",
+             "15e-5", "0e999999999999", "1e-999999999999", "1e99", "." + "0" * 99 + "1", "1" + "0" * 100 + "e-100", "12.e1", "+.5E+0",
+             "0.12345" + "0" * 80 + "1"]
+    for _ in range(300):
+        digits = "".join(draw.choices("00005", k=draw.randint(1, 30)))
+        at = draw.randint(0, len(digits))
+        texts.append(f"{digits[:at]}.{digits[at:]}" + draw.choice(["", "", f"e{draw.randint(-30, 8)}"]))
+
+    def rounded(text):
+        value = Decimal(text)
+        if not value or value.adjusted() < -10:
+            return Decimal(0)
+        if value.adjusted() > 10:
+            return None
+        value = value.quantize(Decimal("0.0001"), ROUND_HALF_EVEN, Context(prec=200))
+        return value if abs(value) < 10**6 else None
+
+    assert _one(spark, T.decimal_4, texts) == list(map(rounded, texts))
+
+
 def test_percent_text_half_up_after_division(spark):
     df = spark.createDataFrame([(1, 32), (23, 160), (0, 0)], "c int, n int")
     acc = F.when(F.col("n") > 0, F.col("c") / F.col("n") * 100).otherwise(F.lit(0.0))
