@@ -120,11 +120,12 @@ def _fixed_point(text: Column) -> Column:
 
 def decimal_4(c: Column | str) -> Column:
     """A decimal text rounded half-even to four places as decimal(10,4), decided on all its digits."""
-    c = _col(c)
-    # most numbers are short and exact as they are; the array binds the text once
-    exact = F.when(c.rlike(r"\A[+-]?[0-9]*\.?[0-9]{0,18}\z"), c.try_cast("decimal(38,18)")).otherwise(
-        F.element_at(F.transform(F.array(c), _fixed_point), 1).try_cast("decimal(38,18)"))
-    return F.when(is_decimal_number(c), F.bround(exact, 4).try_cast("decimal(10,4)"))
+    def rounded(text: Column) -> Column:
+        short = text.rlike(r"\A[+-]?[0-9]*\.?[0-9]{0,18}\z")  # as most numbers are; exact as it is
+        exact = F.when(short, text).otherwise(_fixed_point(text)).try_cast("decimal(38,18)")
+        return F.when(is_decimal_number(text), F.bround(exact, 4).try_cast("decimal(10,4)"))
+
+    return F.element_at(F.transform(F.array(_col(c)), rounded), 1)  # works the text out once
 
 
 def flatten_text(c: Column | str) -> Column:
