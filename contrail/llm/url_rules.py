@@ -6,6 +6,11 @@ labels.  Rules that are frequent and confident enough are indexed under one of
 their tokens, so that an address only meets rules it may satisfy.  Addresses
 that given rules decide can serve as the labelled ones.
 
+Combinations grow exponentially with the tokens that addresses share, so three
+kinds are settled before mining, none of which changes a verdict: tokens in too
+few blocked addresses go, one that is confident alone is a rule at once, and
+tokens that always occur together count as one item, which any of them satisfies.
+
 Defined results: an address that is null or has no ``://`` has an empty host
 and path; without labelled pages nothing is mined and the rest is allowed;
 repeated rows are each judged.
@@ -17,7 +22,7 @@ from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.storage import stored
@@ -62,17 +67,31 @@ def address_tokens() -> Column:
         named("field", F.transform(F.split(query, "&"), lambda f: F.substring_index(f, "=", 1)))))
 
 
-def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
-    """(tokens, confidence) of the combinations that go with ``blocked`` addresses."""
-    baskets = with_host_and_path(labelled).select(F.concat(
-        address_tokens(), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array().cast("array<string>")))
-        .alias("items"))
+def token_items(labelled: DataFrame, fewest: float, confidence: float) -> DataFrame:
+    """(token, item, alone): what each useful token counts as, and whether it is a rule of its own."""
+    tokens = labelled.select("blocked", F.xxhash64("url").alias("address"), F.explode(address_tokens()).alias("token"))
+    # tokens of the same addresses agree in all of these
+    seen = [F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"), F.bit_xor("address").alias("hash_a"),
+            F.bit_xor(F.xxhash64("address")).alias("hash_b")]
+    counted = tokens.groupBy("token").agg(*seen).where(F.col("n_blocked") >= fewest)
+    together = Window.partitionBy("n", "n_blocked", "hash_a", "hash_b")
+    return counted.select("token", F.min("token").over(together).alias("item"),
+                          (F.col("n_blocked") >= confidence * F.col("n")).alias("alone"))
+
+
+def mined_rules(labelled: DataFrame, items: DataFrame, fewest: float, confidence: float) -> DataFrame:
+    """(needed, confidence) of the combinations of items that go with ``blocked`` addresses."""
+    tokens = labelled.select("url", "blocked", F.explode(address_tokens()).alias("token"))
+    baskets = tokens.join(items.where(~F.col("alone")), "token").groupBy("url", "blocked").agg(
+        F.collect_set("item").alias("items")).select(F.when(
+            F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items"))
+    baskets = stored(baskets, "address-baskets")
     count = baskets.count()
-    if count < FEWEST:
-        return baskets.sparkSession.createDataFrame([], "tokens array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=max(support, FEWEST / count), minConfidence=confidence).fit(baskets)
+    if count < fewest:
+        return baskets.sparkSession.createDataFrame([], "needed array<string>, confidence double")
+    model = FPGrowth(itemsCol="items", minSupport=fewest / count, minConfidence=confidence).fit(baskets)
     return model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
-        F.col("antecedent").alias("tokens"), "confidence")
+        F.col("antecedent").alias("needed"), "confidence")
 
 
 def judge_addresses(pages: DataFrame, labelled: DataFrame, rules: Iterable[tuple[str, str]],
@@ -83,14 +102,16 @@ def judge_addresses(pages: DataFrame, labelled: DataFrame, rules: Iterable[tuple
     """
     judged = with_host_and_path(pages).withColumn("_given", given_rule(rules)) \
         .withColumns({"rule": F.col("_given.rule"), "verdict": F.col("_given.verdict")}).drop("_given")
-    if labelled.isEmpty():
-        return judged.withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
-    mined = stored(mined_rules(labelled, support, confidence), "address-rules")
-    index = mined.select(F.element_at("tokens", -1).alias("token"), F.col("tokens").alias("needed"))
+    labelled = with_host_and_path(labelled.select("url", "blocked").distinct())
+    fewest = max(FEWEST, support * labelled.count())
+    items = stored(token_items(labelled, fewest, confidence), "address-items")
+    rules_found = stored(mined_rules(labelled, items, fewest, confidence), "address-rules")
+    index = rules_found.select(F.element_at("needed", -1).alias("item"), "needed")
     open_addresses = judged.where("verdict is null and url is not null").select("url", "host", "path").distinct()
-    candidates = open_addresses.select("url", address_tokens().alias("tokens")) \
-        .select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    blocked = candidates.where(F.size(F.array_except("needed", "tokens")) == 0).select("url").distinct() \
-        .withColumn("_mined", F.lit("block"))
+    held = open_addresses.select("url", F.explode(address_tokens()).alias("token")).join(items, "token") \
+        .groupBy("url").agg(F.collect_set("item").alias("items"), F.bool_or("alone").alias("alone"))
+    combined = held.where("not alone").select("url", "items", F.explode("items").alias("item")).join(index, "item") \
+        .where(F.size(F.array_except("needed", "items")) == 0).select("url")
+    blocked = held.where("alone").select("url").unionByName(combined).distinct().withColumn("_mined", F.lit("block"))
     return judged.join(blocked, "url", "left").withColumn(
         "verdict", F.coalesce("verdict", "_mined", F.lit("allow"))).drop("_mined")

@@ -71,6 +71,19 @@ def test_decided_addresses_teach_rules_but_single_ones_do_not(spark):
     assert undecided(pages, labelled.where("url like '%/es/1'")) == ["allow", "allow", "allow"]
 
 
+def test_addresses_that_share_many_fields_give_few_rules(spark):
+    fields = "&".join(f"field{i}=1" for i in range(30))
+    urls = [(f"http://a{i}.net/x?{fields}", True) for i in range(60)] + [(f"http://b{i}.net/x?{fields}", False) for i in range(10)]
+    # made-up labels; 'promo' and 'win' are blocked together only
+    urls += [(f"http://c{i}.net/promo/win", True) for i in range(20)]
+    urls += [(f"http://d{i}.net/{w}", False) for i in range(20) for w in ("promo", "win")]
+    labelled = spark.createDataFrame(urls, "url string, blocked boolean")
+    pages = spark.createDataFrame([(0, "http://e.net/?field7=2"), (1, "http://e.net/promo"), (2, "http://e.net/win/promo/1"),
+                                   (3, "http://e.net/other")], "page_id long, url string")
+    rows = url_rules.judge_addresses(pages, labelled, []).orderBy("page_id").collect()
+    assert [r["verdict"] for r in rows] == ["block", "allow", "block", "allow"]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # made-up chat turns: 1 is a snapshot of 2, 3 repeats 2, 4 differs at its end
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes"), (3, 0, "user", "hi"),
