@@ -1,9 +1,9 @@
 """Token counts of whole texts without making their ids.
 
-A text's count is the sum over its distinct pre-tokens of how often each occurs
-times how many tokens it has.  Frequencies are kept in blocks of documents, each
-with its distinct pre-tokens.  Across all blocks a pre-token's tokens are counted
-once and joined back, so the shuffle carries vocabularies, not documents.
+A text's count is the sum over its distinct pre-tokens of how often each
+occurs times how many tokens it has.  The second number is found once for each
+distinct pre-token in a worker and looked up afterwards.  The frequencies stay
+with their document: moved through a shuffle they would outweigh the corpus.
 
 Defined results: null texts have no bytes and no tokens; a special token's
 string inside a text counts as that one token.
@@ -13,89 +13,64 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from operator import mul
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm.id_runs import Merger, Numbered, byte_ranks
+from contrail.llm.id_runs import PIECES_KEPT, Merger, byte_ranks, keep_older_half
 from contrail.llm.pre_tokens import pre_tokens
-from contrail.llm.storage import small_batches, stored
-
-BLOCK = 1 << 21  # characters of text in a block of documents
-FREQUENCIES = ("pieces array<string>, doc_ids array<long>, special array<long>, n_bytes array<long>, "
-               "distinct array<long>, slots binary, times binary")
+from contrail.llm.storage import small_batches
+
+
+class PieceSizes(dict):
+    """Number of tokens of each pre-token, counted the first time it is met."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        tokenizer = Tokenizer.from_file(path)
+        self.merged = Merger(byte_ranks(tokenizer))
+        special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+
+    def counts(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The number of tokens of each text."""
+        between = [self.special.split(t or "") for t in texts]
+        totals = np.array([len(parts) - 1 for parts in between], np.int64)
+        owners = [number for number, parts in enumerate(between) for _ in parts]
+        for numbers, pieces, bounds in pre_tokens(part for parts in between for part in parts):
+            if new := list(set(pieces) - self.keys()):
+                self.update(zip(new, self.merged(new)[2].tolist(), strict=True))
+            for number, start, end in zip(numbers, bounds, bounds[1:], strict=False):
+                times = Counter(pieces[start:end])
+                totals[owners[number]] += sum(map(mul, map(self.__getitem__, times), times.values()))
+            if len(self) > PIECES_KEPT:
+                keep_older_half(self)
+        return totals
 
 
 @lru_cache(maxsize=1)
-def merger(path: str) -> Merger:
-    return Merger(byte_ranks(Tokenizer.from_file(path)))
-
+def piece_sizes(path: str) -> PieceSizes:
+    return PieceSizes(path)
 
-def special_strings(path: str) -> re.Pattern:
-    tokens = Tokenizer.from_file(path).get_added_tokens_decoder().values()
-    return re.compile("|".join(map(re.escape, sorted((t.content for t in tokens), key=len, reverse=True))) or r"(?!)")
 
+def token_count(text: Column, path: str) -> Column:
+    def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        sizes = piece_sizes(path)
+        for texts in batches:
+            yield pd.Series(sizes.counts(texts), dtype="int64")
 
-def frequencies(rows: list[tuple[int | None, str]], special: re.Pattern) -> dict:
-    """One block: how often each document has each of the block's distinct pre-tokens."""
-    between = [special.split(text) for _, text in rows]
-    times = [Counter() for _ in rows]
-    owners = [times[number] for number, parts in enumerate(between) for _ in parts]
-    for numbers, pieces, bounds in pre_tokens(part for parts in between for part in parts):
-        for number, start, end in zip(numbers, bounds, bounds[1:], strict=False):
-            owners[number].update(pieces[start:end])
-    numbered = Numbered()
-    slots = np.fromiter(map(numbered.__getitem__, chain.from_iterable(times)), np.int32)
-    return {"slots": slots.tobytes(), "pieces": list(numbered), "doc_ids": [doc for doc, _ in rows],
-            "times": np.fromiter((n for counted in times for n in counted.values()), np.int32).tobytes(),
-            "special": [len(parts) - 1 for parts in between], "distinct": list(map(len, times)),
-            "n_bytes": [len(text.encode()) for _, text in rows]}
+    return F.pandas_udf(counts, "long")(text)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for every document."""
-
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        special, held, size = special_strings(tokenizer), [], 0
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                held.append((None if pd.isna(doc) else int(doc), text or ""))
-                size += len(held[-1][1])
-                if size >= BLOCK:
-                    yield pd.DataFrame([frequencies(held, special)])
-                    held, size = [], 0
-        if held:
-            yield pd.DataFrame([frequencies(held, special)])
-
-    def sizes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for pieces in batches:
-            yield pd.Series(merger(tokenizer)(pieces.to_list())[2], dtype="int32")
-
-    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                counted = np.zeros(len(row.sizes), np.int64)
-                for found in row.sizes:
-                    counted[found["slot"]] = found["size"]
-                owner = np.repeat(np.arange(len(row.distinct)), row.distinct)
-                weights = counted[np.frombuffer(row.slots, np.int32)] * np.frombuffer(row.times, np.int32)
-                sums = np.bincount(owner, weights, len(row.distinct)).astype(np.int64)
-                yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, "Int64"), "n_bytes": row.n_bytes,
-                                    "n_tokens": sums + row.special})
-
     small_batches(docs.sparkSession)
-    counted = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(blocks, FREQUENCIES),
-                     "pre-token-frequencies").withColumn("block", F.monotonically_increasing_id())
-    asked = counted.select("block", F.posexplode("pieces").alias("slot", "piece"))
-    known = asked.select("piece").distinct().withColumn("size", F.pandas_udf(sizes, "int")("piece"))
-    answers = asked.join(known, "piece").groupBy("block").agg(F.collect_list(F.struct("slot", "size")).alias("sizes"))
-    rows = counted.drop("pieces").join(answers, "block", "left") \
-        .withColumn("sizes", F.coalesce("sizes", F.array().cast("array<struct<slot:int,size:int>>")))
-    return rows.mapInPandas(totals, "doc_id long, n_bytes long, n_tokens long") \
-        .withColumn("over_limit", F.col("n_tokens") > limit)
+    return docs.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text"), tokenizer).alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > limit)
