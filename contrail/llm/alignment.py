@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -36,9 +36,10 @@ from contrail.llm.pre_tokens import WHITE_SPACE
 from contrail.llm.storage import small_batches, stored
 
 RANGE = 1 << 16  # characters that one fragment covers
-BLOCK = 1 << 22  # characters of short texts that are aligned together
+BLOCK = 1 << 21  # characters of short texts that are aligned together
 TOGETHER = 1_000  # distinct words that are tokenised as one text
 FAN = 8  # fragments that one step of the tree composes
+AFTER_FIRST, AFTER_SECOND = 1 << 30, 2 << 30  # added to the last id of a group's first and second side
 NOT_SOLID = {"", *WHITE_SPACE}
 SAFE = re.compile(f"(?<=[^{WHITE_SPACE}]) ")
 Tokens = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]  # ids and end offsets of the first and second tokenizer
@@ -53,26 +54,42 @@ BLOCKS = ("pairs array<long>, holders array<int>, doc_ids array<long>, digests a
           "slots binary, times binary, " + ", ".join(f"{c} array<long>" for c in COUNTS))
 
 
+class Spelled(dict):
+    """Ids as text with the mark that follows them."""
+
+    def __missing__(self, code: int) -> bytes:
+        mark = b"," if code < AFTER_FIRST else b"|" if code < AFTER_SECOND else b";"
+        self[code] = text = b"%d%b" % (code & (AFTER_FIRST - 1), mark)
+        return text
+
+
 class Aligner:
     """Tokens of both tokenizers, and what they link."""
 
     def __init__(self, first: str, second: str):
-        ranks = byte_ranks(Tokenizer.from_file(first))
-        self.first, self.second = IdRuns(Merger(ranks)), SentencePieceProcessor(model_file=second)
+        self.files, self.spelled = (first, second), Spelled()
+
+    @cached_property
+    def first(self) -> Merger:
+        ranks = byte_ranks(Tokenizer.from_file(self.files[0]))
         by_id = {i: token for token, i in ranks.items()}
         self.first_sizes = np.array([len(by_id.get(i, b"")) for i in range(max(by_id) + 1)])
-        pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", p)
-                             else p.replace("▁", " ").encode() for p in pieces]
+        return Merger(ranks)
+
+    @cached_property
+    def second(self) -> SentencePieceProcessor:
+        model = SentencePieceProcessor(model_file=self.files[1])
+        self.second_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch(r"<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
+                             for p in map(model.id_to_piece, range(model.get_piece_size()))]
         self.second_sizes = np.array(list(map(len, self.second_bytes)))
-        numbers = [str(i).encode() for i in range(max(len(self.first_sizes), len(self.second_sizes)))]
-        self.spelled = [n + mark for mark in (b",", b"|", b";") for n in numbers]
-        self.blank = self.second.piece_to_id("▁")
+        self.blank = model.piece_to_id("▁")
+        return model
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[bool, Tokens]]:
         """For texts that begin with a blank: whether both tokenizers keep all bytes, and the tokens."""
         second = self.second.encode([t[1:] for t in texts], num_threads=1)
-        for text, a, b in zip(texts, encode(texts, self.first), second, strict=True):
+        first = encode(texts, IdRuns(self.first))  # words are distinct here, so none is kept for later
+        for text, a, b in zip(texts, first, second, strict=True):
             b = b or [self.blank]
             good = b"".join(map(self.second_bytes.__getitem__, b)) == text.encode()
             b = np.array(b, np.int64)
@@ -109,10 +126,9 @@ class Aligner:
         links = np.union1d(a_ends, b_ends)  # each pair of overlapping tokens ends together just once
         pairs = a[np.searchsorted(a_ends, links)] << 32 | b[np.searchsorted(b_ends, links)]
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-        marks = len(self.spelled) // 3
         codes = np.empty(len(a) + len(b), np.int64)
-        codes[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + marks * np.isin(a_ends, shared)
-        codes[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = b + 2 * marks * np.isin(b_ends, shared)
+        codes[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = a + AFTER_FIRST * np.isin(a_ends, shared)
+        codes[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = b + AFTER_SECOND * np.isin(b_ends, shared)
         # the last of a group's tokens ends where the group does
         upto = {name: np.searchsorted(found, ends, "right")
                 for name, found in zip(COUNTS, (a_ends, b_ends, shared, links), strict=True)}
