@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.functions.sql import CURRENT_TWEETS_SQL, label_sql, strip_sql
 from contrail.functions.text import is_blank, norm_label, strip
 from contrail.operators.dedupe import current_tweets, unique_judgments
+from contrail.operators.exact import score_statistics
 
 
 def airline_counts(tweets: DataFrame) -> DataFrame:
@@ -73,98 +74,16 @@ def trusted_scores(judgments: DataFrame) -> DataFrame:
         & (F.col("trust") >= 0) & (F.col("trust") <= 1))
 
 
-_SCALE = 10000
-
-
-def _round_half_even_div(num: Column, den: Column) -> Column:
-    """num / den rounded half-even to an integer, for integers num >= 0 and den > 0."""
-    r = F.pmod(num, den)
-    q = (num - r) / den
-    up = (r * 2 > den) | ((r * 2 == den) & (F.pmod(q, F.lit(2)) == 1))
-    return (q + F.when(up, 1).otherwise(0)).cast("long")
-
-
-def _exact_rounded_sqrt(d: Column, n: Column) -> Column:
-    """round_half_even(sqrt(d) / n) for integers d >= 0 and n > 0, decided exactly.
-
-    A double estimate c is corrected by comparing 4d with (2c -/+ 1)^2 n^2 in
-    38-digit decimals, so halfway cases are recognised exactly.
-    """
-    c = F.round(F.sqrt(d.cast("double")) / n.cast("double")).cast("decimal(38,0)")
-    dd = (d * 4).cast("decimal(38,0)")
-    nn = (n.cast("decimal(38,0)") * n).cast("decimal(38,0)")
-    lo = ((c * 2 - 1) * (c * 2 - 1)).cast("decimal(38,0)") * nn
-    hi = ((c * 2 + 1) * (c * 2 + 1)).cast("decimal(38,0)") * nn
-    odd = F.pmod(c, F.lit(2)) == 1
-    return (F.when(dd > hi, c + 1)
-            .when(dd == hi, F.when(odd, c + 1).otherwise(c))
-            .when((dd < lo) & (c > 0), c - 1)
-            .when((dd == lo) & (c > 0), F.when(odd, c - 1).otherwise(c))
-            .otherwise(c)).cast("long")
-
-
 def channel_trust(judgments: DataFrame) -> DataFrame:
     """Task 4: mean, median, population deviation, size, min and max of trust per channel.
 
-    Statistics are exact and rounded half-even to four decimals.  The input is
-    first reduced to counts per (channel, score) with partial aggregation, so
-    the dominant channel shrinks to its distinct scores before any sort; the
-    median is found from running counts over that reduced table.  Scores that
-    are whole ten-thousandths (as stored) are summed as integers, which makes
-    mean, median and deviation exact; a channel with finer scores falls back
-    to double arithmetic.
+    All are worked out exactly, whatever decimals the scores have, and then
+    rounded half-even to four.
     """
-    per_value = (trusted_scores(judgments)
-                 .groupBy("channel", "trust").agg(F.count("*").alias("cnt"))
-                 .withColumn("x", F.round(F.col("trust") * _SCALE).cast("long")))
-    by_channel = Window.partitionBy("channel")
-    running = by_channel.orderBy("trust").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (per_value
-              .withColumn("n", F.sum("cnt").over(by_channel))
-              .withColumn("upto", F.sum("cnt").over(running))
-              .withColumn("before", F.col("upto") - F.col("cnt"))
-              .withColumn("k1", F.floor((F.col("n") + 1) / 2))
-              .withColumn("k2", F.floor(F.col("n") / 2) + 1))
-    at_k1 = (F.col("before") < F.col("k1")) & (F.col("k1") <= F.col("upto"))
-    at_k2 = (F.col("before") < F.col("k2")) & (F.col("k2") <= F.col("upto"))
-    x = F.col("x")
-    stats = ranked.groupBy("channel").agg(
-        F.first("n").alias("n"),
-        F.max(F.abs(F.col("trust") * _SCALE - x)).alias("off"),
-        F.sum(x * F.col("cnt")).alias("sx"),
-        F.sum((x * x).cast("decimal(38,0)") * F.col("cnt")).alias("sxx"),
-        F.min(x).alias("xmin"), F.max(x).alias("xmax"),
-        F.max(F.when(at_k1, x)).alias("xm1"), F.max(F.when(at_k2, x)).alias("xm2"),
-        F.sum(F.col("trust") * F.col("cnt")).alias("st"),
-        F.sum(F.col("trust") * F.col("trust") * F.col("cnt")).alias("stt"),
-        F.min("trust").alias("tmin"), F.max("trust").alias("tmax"),
-        F.max(F.when(at_k1, F.col("trust"))).alias("tm1"),
-        F.max(F.when(at_k2, F.col("trust"))).alias("tm2"),
-    )
-    n = F.col("n")
-    d = (F.col("sxx") * n - F.col("sx").cast("decimal(38,0)") * F.col("sx")).cast("decimal(38,0)")
-    on_grid = F.col("off") < 1e-6
-
-    def grid(v: Column) -> Column:
-        return (v.cast("decimal(20,0)") / _SCALE).cast("decimal(10,4)")
-
-    def rounded(v: Column) -> Column:
-        return F.bround(v, 4).cast("decimal(10,4)")
-
-    f_mean = F.col("st") / n
-    f_sd = F.sqrt(F.greatest(F.col("stt") / n - f_mean * f_mean, F.lit(0.0)))
-    return stats.select(
-        "channel",
-        F.when(on_grid, grid(_round_half_even_div(F.col("sx"), n)))
-         .otherwise(rounded(f_mean)).alias("mean_trust_score"),
-        F.when(on_grid, grid(_round_half_even_div(F.col("xm1") + F.col("xm2"), F.lit(2))))
-         .otherwise(rounded((F.col("tm1") + F.col("tm2")) / 2)).alias("median_trust_score"),
-        F.when(on_grid, grid(_exact_rounded_sqrt(d, n)))
-         .otherwise(rounded(f_sd)).alias("standard_deviation"),
-        n.cast("long").alias("sample_size"),
-        F.when(on_grid, grid(F.col("xmin"))).otherwise(rounded(F.col("tmin"))).alias("min_score"),
-        F.when(on_grid, grid(F.col("xmax"))).otherwise(rounded(F.col("tmax"))).alias("max_score"),
-    )
+    stats = score_statistics(trusted_scores(judgments), "channel", "trust")
+    return stats.select("channel", F.col("mean").alias("mean_trust_score"), F.col("median").alias("median_trust_score"),
+                        F.col("deviation").alias("standard_deviation"), F.col("n").alias("sample_size"),
+                        F.col("low").alias("min_score"), F.col("high").alias("max_score"))
 
 
 def approx_channel_median(judgments: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
+from fractions import Fraction
 
 from contrail.operators import summaries
 
@@ -63,7 +65,7 @@ def test_channel_trust_rounds_halves_to_even(spark):
     assert _trust(spark, [0.8, 0.8001]).standard_deviation == Decimal("0.0000")
 
 
-def test_channel_trust_drops_bad_rows_and_falls_back_for_fine_scores(spark):
+def test_channel_trust_drops_bad_rows_and_takes_fine_scores(spark):
     rows = [(1, "c", None, "X"), (2, "c", 1.5, "X"), (3, None, 0.9, "X"), (4, "c", 0.5, "X"),
             (4, "c", 0.5, "X")]
     got = summaries.channel_trust(spark.createDataFrame(rows, JUDGMENT)).collect()
@@ -71,3 +73,27 @@ def test_channel_trust_drops_bad_rows_and_falls_back_for_fine_scores(spark):
     r = _trust(spark, [0.12341, 0.12342, 0.5])
     assert r.median_trust_score == Decimal("0.1234")
     assert r.max_score == Decimal("0.5000")
+
+
+def test_channel_trust_is_exact_for_scores_of_any_length(spark):
+    # the mean of each pair is a rounding half with five or more decimals
+    for values, mean in (([0.12345], "0.1234"), ([0.12355], "0.1236"), ([0.1, 0.0001, 0.00005], "0.0334"),
+                         ([0.12344, 0.12346], "0.1234"), ([0.123449999999, 0.123450000001], "0.1234"),
+                         ([0.12345, 1e-300], "0.0617"), ([0.1, 0.0001 + 1e-17], "0.0501"), ([0.0, 0.0001], "0.0000"),
+                         ([1e-300, 0.0001], "0.0001")):
+        assert _trust(spark, values).mean_trust_score == Decimal(mean), values
+
+
+def test_channel_trust_equals_fractions_of_random_scores(spark):
+    draw = random.Random(4)
+    for size in (1, 2, 501):
+        values = [round(draw.random(), draw.randint(1, 17)) * 10.0 ** -draw.choice([0, 0, 3, 40]) for _ in range(size)]
+        exact = sorted(Fraction(repr(v)) for v in values)
+        mean = sum(exact) / size
+        variance = sum((x - mean) ** 2 for x in exact) / size
+        r = _trust(spark, values)
+        assert r.mean_trust_score == round(mean * 10_000) / Decimal(10_000)
+        assert r.median_trust_score == round((exact[(size - 1) // 2] + exact[size // 2]) * 5_000) / Decimal(10_000)
+        # the rounded root lies within half a step of the true one
+        step = Fraction(1, 20_000)
+        assert max(Fraction(r.standard_deviation) - step, 0) ** 2 <= variance <= (Fraction(r.standard_deviation) + step) ** 2
