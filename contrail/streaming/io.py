@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -53,9 +53,9 @@ def run_until_caught_up(writer) -> None:
     query.awaitTermination()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one attempt of batch ``batch_id`` under ``path``."""
-    df.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/batch_id={batch_id}/attempt-{uuid.uuid4().hex}")
 
 
 def batch_folder_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -86,10 +86,13 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(committed_batches(spark, path))
 
 
-def all_batches(spark: SparkSession, path: str, schema: T.StructType | str, above: int = -1) -> DataFrame:
-    """Rows of every committed batch (optionally only batches > ``above``)."""
+def all_batches(spark: SparkSession, path: str, schema: T.StructType | str, above: int = -1,
+                part: str | None = None) -> DataFrame:
+    """Rows of every committed batch (optionally only batches > ``above``, and only their folder ``part``)."""
     chosen = committed_batches(spark, path)
     folders = [f for b, f in sorted(chosen.items()) if b > above]
+    if part:
+        folders = [f"{f}/{part}" for f in folders if exists(spark, f"{f}/{part}")]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)

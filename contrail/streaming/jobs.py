@@ -20,6 +20,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions.sql import strip_sql
 from contrail.functions.text import is_blank, norm_label, strip
@@ -31,9 +32,11 @@ from contrail.sources.tables import table_path
 from contrail.sources.store import ResultStore
 from contrail.streaming.io import (
     all_batches, appended, batch_folder_writer, batch_ids, latest_batch, run_until_caught_up, stream_table,
+    write_batch,
 )
 
 CHANGES = "g1 string, g2 string, change long"
+REFRESHES = 1_000_000  # numbers kept for refreshes between two batches of judgments
 
 # Reference SQL (DuckDB) of the final results once every row has arrived.
 STREAM_COUNTRY_COUNTS_SQL = f"""
@@ -224,13 +227,42 @@ def stream_dedupe_judgments(spark: SparkSession, data_dir: str, work_dir: str |
     return appended(spark, f"{work}/judgments", stream.schema)
 
 
+def settled_judgments(spark: SparkSession, work_dir: str, schema: T.StructType, outcome: str) -> DataFrame:
+    """Judgments with the problems of their own that are ``clean``, in ``quarantine``, or ``waiting`` for their tweet.
+
+    The first two only grow.  One that waits is written again by each refresh, so the newest tells which still do.
+    """
+    path = f"{work_dir}/settled"
+    above = max(batch_ids(spark, path), default=0) - 1 if outcome == "waiting" else -1
+    return all_batches(spark, path, schema, above=above, part=f"outcome={outcome}")
+
+
+def _settle(spark: SparkSession, work: str, schema: T.StructType) -> None:
+    """Judge what arrived since the last refresh and what still waited for its tweet.
+
+    A refresh has the number of the newest batch of judgments that it looked at,
+    with room for refreshes that only tweets brought about.  It is written in
+    one job, so one that stops half way leaves nothing behind.
+    """
+    refresh = max(batch_ids(spark, f"{work}/settled"), default=-1)
+    newest = max(batch_ids(spark, f"{work}/checked"), default=-1)
+    arrived = all_batches(spark, f"{work}/checked", schema, above=refresh // REFRESHES if refresh >= 0 else -1)
+    pending = settled_judgments(spark, work, schema, "waiting").unionByName(arrived)
+    if pending.isEmpty():
+        return
+    known = appended(spark, f"{work}/known_tweets", "tweet_id long").distinct().withColumn("_known", F.lit(True))
+    outcome = F.when(F.col("_known").isNull(), "waiting").when(F.size("problems") > 0, "quarantine").otherwise("clean")
+    judged = pending.join(known, "tweet_id", "left").select(*schema.names, outcome.alias("outcome"))
+    write_batch(judged, f"{work}/settled", max(refresh + 1, newest * REFRESHES), partition_by=["outcome"])
+
+
 def stream_quarantine_judgments(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                 files_per_batch: int | None = None) -> DataFrame:
     """Judgment problems over two streams; an unknown tweet is one that never arrived.
 
-    Tweet ids and checked judgments are appended to their own sinks; passing
-    and failing judgments are then written as the clean and quarantine tables,
-    judging tweet ids against every tweet that has arrived so far.
+    A judgment whose tweet has arrived is judged once, for good, and appended to
+    the clean or the quarantine rows.  The others are kept waiting and count as
+    having an unknown tweet until it comes.
     """
     work = _work(spark, work_dir, "stream-quarantine")
     tweets = stream_table(spark, table_path(data_dir, "tweets"), files_per_batch=files_per_batch)
@@ -239,21 +271,14 @@ def stream_quarantine_judgments(spark: SparkSession, data_dir: str, work_dir: st
                         .option("path", f"{work}/known_tweets")
                         .option("checkpointLocation", f"{work}/checkpoints/known_tweets"))
     judged = _unique_judgments(spark, data_dir, files_per_batch)
-    checked = judged.withColumn("row_problems", F.filter(crowd.row_problems(), lambda p: p.isNotNull()))
-    run_until_caught_up(checked.writeStream.format("parquet").outputMode("append")
-                        .option("path", f"{work}/checked")
-                        .option("checkpointLocation", f"{work}/checkpoints/checked"))
-    all_checked = appended(spark, f"{work}/checked", checked.schema)
-    known_ids = appended(spark, f"{work}/known_tweets", "tweet_id long").distinct()
-    resolved = (all_checked.join(known_ids.withColumn("_known", F.lit(True)), "tweet_id", "left")
-                .withColumn("problems", F.filter(F.concat(
-                    "row_problems", F.array(F.when(F.col("_known").isNull(), F.lit("unknown_tweet")))),
-                    lambda p: p.isNotNull()))
-                .drop("_known", "row_problems"))
-    tables = ResultStore(spark, work)
-    tables.replace("clean", resolved.where(F.size("problems") == 0).drop("problems"))
-    tables.replace("quarantine", resolved.where(F.size("problems") > 0))
-    return crowd.quarantine_rows(tables.read("quarantine"))
+    checked = judged.withColumn("problems", F.filter(crowd.row_problems(), lambda p: p.isNotNull()))
+    run_until_caught_up(checked.writeStream.outputMode("append")
+                        .foreachBatch(batch_folder_writer(f"{work}/checked"))
+                        .option("checkpointLocation", f"{work}/checkpoints/checked_batches"))
+    _settle(spark, work, checked.schema)
+    waiting = settled_judgments(spark, work, checked.schema, "waiting") \
+        .withColumn("problems", F.concat("problems", F.array(F.lit("unknown_tweet"))))
+    return crowd.quarantine_rows(settled_judgments(spark, work, checked.schema, "quarantine").unionByName(waiting))
 
 
 def stream_upload_loads(spark: SparkSession, data_dir: str, work_dir: str | None = None,

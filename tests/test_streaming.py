@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from contrail.operators import summaries
 from contrail.session import shared_root
 from contrail.streaming import jobs as S
+from contrail.streaming.io import committed_batches
 
 from .conftest import normalise
 
@@ -81,3 +82,27 @@ def test_quarantine_waits_for_tweets_that_arrive_later(spark, sf001):
         spark.read.parquet(f"{sf001}/judgments.parquet"), spark.read.parquet(f"{sf001}/tweets.parquet")))
     assert normalise(final.collect()) == normalise(batch.collect())
     assert early.where("problem = 'unknown_tweet'").count() > final.where("problem = 'unknown_tweet'").count()
+
+
+def test_only_new_and_waiting_judgments_are_judged_again(spark, sf001):
+    root, tweet_parts = _split_source(spark, sf001, "tweets", 2, "tweet_id")
+    _, judgment_parts = _split_source(spark, sf001, "judgments", 2, "worker_id")
+    work = f"{root}/work"
+    _add(tweet_parts[0], root, "tweets", 0)
+    _add(judgment_parts[0], root, "judgments", 0)
+    waiting = S.stream_quarantine_judgments(spark, root, work_dir=work).where("problem = 'unknown_tweet'").count()
+    assert waiting > 0
+    _add(tweet_parts[1], root, "tweets", 1)
+    _add(judgment_parts[1], root, "judgments", 1)
+    _add(judgment_parts[0], root, "judgments", 2)  # delivered again
+    S.stream_quarantine_judgments(spark, root, work_dir=work)
+    new = judgment_parts[1].select("judgment_id").join(judgment_parts[0], "judgment_id", "left_anti").distinct().count()
+    _, second = sorted(committed_batches(spark, f"{work}/settled").items())
+    written = spark.read.parquet(second[1])
+    assert written.count() == waiting + new
+    S.stream_quarantine_judgments(spark, root, work_dir=work)
+    everything = spark.read.parquet(f"{sf001}/judgments.parquet").select("judgment_id").distinct().count()
+    clean, failed, unknown = (S.settled_judgments(spark, work, written.drop("outcome").schema, outcome)
+                              for outcome in ("clean", "quarantine", "waiting"))
+    settled = clean.unionByName(failed).unionByName(unknown)
+    assert settled.count() == settled.select("judgment_id").distinct().count() == everything
