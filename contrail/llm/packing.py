@@ -27,6 +27,8 @@ from contrail.llm.word_tokens import encoded
 
 PIECES_PER_SHARD = 32_768
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 4, 3
+INJECTED, DISSOLVED = 0.1, 0.02  # shares of sequences that a child takes over and takes apart
+MOST_SWAPPED = 12  # pieces of a sequence that are tried for a swap
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -100,21 +102,74 @@ def first_solution(lengths: np.ndarray, capacity: int, noise: np.ndarray) -> np.
     return owners(bins.members, len(lengths))
 
 
+class Spare:
+    """Displaced pieces by length; finds the longest one within a limit."""
+
+    def __init__(self, lengths: list[int], pieces: list[int]):
+        self.lengths = lengths
+        self.of_length: dict[int, list[int]] = {}
+        self.present = 0  # a set bit for each length that some piece has
+        for piece in pieces:
+            self.put(piece)
+
+    def put(self, piece: int) -> None:
+        length = self.lengths[piece]
+        self.of_length.setdefault(length, []).append(piece)
+        self.present |= 1 << length
+
+    def longest(self, limit: int) -> int:
+        return (self.present & ((2 << limit) - 1)).bit_length() - 1
+
+    def take(self, length: int) -> int:
+        pieces = self.of_length[length]
+        piece = pieces.pop()
+        if not pieces:
+            self.present ^= 1 << length
+        return piece
+
+
+def refilled(members: list[int], lengths: list[int], capacity: int, spare: Spare) -> list[int]:
+    """Swap one or two pieces for a longer spare one for as long as that fills the sequence better."""
+    room = capacity - sum(lengths[m] for m in members)
+    while room:
+        best, leaving = 0, ()
+        for i, one in enumerate(members[:MOST_SWAPPED]):
+            for out in ((one,), *((one, two) for two in members[i + 1:MOST_SWAPPED])):
+                held = sum(lengths[m] for m in out)
+                gain = spare.longest(held + room) - held
+                if gain > best:
+                    best, leaving = gain, out
+        if not leaving:
+            break
+        entering = spare.take(sum(lengths[m] for m in leaving) + best)
+        members = [m for m in members if m not in leaving] + [entering]
+        for piece in leaving:
+            spare.put(piece)
+        room -= best
+    return members
+
+
 def crossed(lengths: np.ndarray, capacity: int, giver: np.ndarray, taker: np.ndarray,
             rng: np.random.Generator) -> np.ndarray:
-    """The taker's solution with whole well-filled sequences of the giver in it."""
-    fill = np.bincount(giver, lengths)
-    chosen = (fill >= np.median(fill)) & (rng.random(len(fill)) < 0.5)
+    """The taker's solution with whole well-filled sequences of the giver in it.
+
+    The taker's emptiest sequences and some others are dissolved as well.
+    Displaced pieces are first swapped for shorter ones that leave a sequence
+    fuller; what is left then goes where it fits best.
+    """
+    fill, held = np.bincount(giver, lengths), np.bincount(taker, lengths)
+    chosen = (fill >= np.median(fill)) & (rng.random(len(fill)) < INJECTED)
     injected = chosen[giver]
-    dissolved = np.zeros(taker.max() + 1, bool)
+    dissolved = rng.random(len(held)) < DISSOLVED
+    dissolved[np.argsort(held, kind="stable")[:1 + int(DISSOLVED * len(held))]] = True
     dissolved[taker[injected]] = True
-    dissolved[np.argmin(np.bincount(taker, lengths))] = True
-    bins = Bins(lengths, capacity)
+    bins, sizes = Bins(lengths, capacity), lengths.tolist()
     kept = np.where(injected, giver, np.where(dissolved[taker], -1, taker + len(fill)))
+    spare = Spare(sizes, np.flatnonzero(kept < 0).tolist())
     for members in grouped(kept):
         if kept[members[0]] >= 0:
-            bins.add(members.tolist())
-    displaced = np.flatnonzero(kept < 0)
+            bins.add(refilled(members.tolist(), sizes, capacity, spare))
+    displaced = np.array([p for pieces in spare.of_length.values() for p in pieces], np.int64)
     for piece in displaced[np.argsort(-lengths[displaced], kind="stable")].tolist():
         bins.best_fit(piece)
     return owners(bins.members, len(lengths))

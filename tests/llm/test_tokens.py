@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import tiktoken
@@ -87,3 +88,29 @@ def test_crossing_keeps_every_piece_once():
     one, two = (packing.first_solution(lengths, 100, draw.uniform(0.5, 1.5, 500)) for _ in range(2))
     child = packing.crossed(lengths, 100, one, two, draw)
     assert len(child) == 500 and np.bincount(child, lengths).max() <= 100 and np.bincount(child).min() > 0
+
+
+def test_evolution_needs_fewer_sequences_than_best_fit():
+    draw = np.random.default_rng(1)
+    first = draw.integers(380, 490, 200)
+    second = (draw.random(200) * ((1000 - first) / 2 - 250)).astype(int) + 250
+    thirds = np.concatenate([first, second, 1000 - first - second])  # three of them fill a sequence exactly
+    for lengths, capacity in ((draw.permutation(thirds), 1000), (draw.integers(200, 1000, 2000), 2048)):
+        start = packing.first_solution(lengths, capacity, np.ones(len(lengths)))
+        evolved = packing.evolve(lengths, capacity, [], 5)
+        assert len(evolved) == len(lengths) and np.bincount(evolved, lengths).max() <= capacity
+        assert np.bincount(evolved).min() > 0 and evolved.max() < start.max()
+
+
+def test_packed_pieces_are_cut_from_the_ids_of_the_library(documents, tokenizers_dir):
+    path = f"{tokenizers_dir}/word_bpe_49k.json"
+    library = Tokenizer.from_file(path)
+    expected = {}
+    for doc, text in enumerate(texts()):
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 64)):
+            part = ids[start:start + 64]
+            expected[doc, piece] = (start, len(part), zlib.crc32(part.tobytes()))
+    rows = packing.pack_documents(documents(texts()), path, capacity=64).collect()
+    assert len(rows) == len(expected)
+    assert {(r["doc_id"], r["piece"]): (r["start"], r["length"], r["ids_crc32"]) for r in rows} == expected
