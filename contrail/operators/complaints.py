@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.sql import label_sql, strip_sql
+from contrail.functions.sql import CURRENT_TWEETS_SQL, label_sql, strip_sql
 from contrail.functions.text import is_blank, norm_label, strip
+from contrail.operators.crowd import AGGREGATE_LABELS_SQL
 from contrail.operators.dedupe import current_tweets
 from contrail.session import ensure_checkpoint_dir
 
@@ -73,6 +74,55 @@ def keywords(tweets: DataFrame, k: int = 10) -> DataFrame:
         .select("reason", "rank", "word", F.col("a").alias("tweets"), "score")
 
 
+def surges(tweets: DataFrame) -> DataFrame:
+    """Complaints per airline and UTC hour, beside the airline's usual number in the 24 hours before.
+
+    An hour is a surge if it has at least five complaints and lies more than
+    three times the square root of the usual number above it, as chance rarely
+    does.  Without a full day before it an hour has no usual number.
+    """
+    hour = F.floor(F.unix_seconds("created_at") / 3600)
+    reason = F.when(~is_blank("negative_reason"), strip("negative_reason"))
+    counts = complaints(tweets, ["airline", "created_at"]).groupBy("airline", hour.alias("h"), reason.alias("why")) \
+        .agg(F.count("*").alias("n"))
+    hours = counts.groupBy("airline", "h").agg(
+        F.sum("n").alias("complaints"),
+        F.min(F.when(F.col("why").isNotNull(), F.struct((-F.col("n")).alias("n"), "why")))["why"].alias("reason"))
+    by_hour = Window.partitionBy("airline").orderBy("h")
+    first = F.min("h").over(by_hour.rangeBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(F.sum("complaints").over(by_hour.rangeBetween(-24, -1)), F.lit(0))
+    known = hours.withColumn("usual", F.when(F.col("h") - first >= 24, before / 24))
+    surge = (F.col("complaints") >= 5) & (F.col("complaints") - F.col("usual") > 3 * F.sqrt("usual"))
+    return known.select("airline", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "complaints", "usual",
+                        F.coalesce(surge, F.lit(False)).alias("surge"), "reason")
+
+
+def top_reasons_relabelled(tweets: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
+    """The leading complaint reasons per airline as published and by other ``labels`` (tweet_id, sentiment, reason).
+
+    A tweet without a label keeps its published one.  Each tweet is counted for
+    both sides in one aggregation; a reason stays if it leads on either.
+    """
+    current = current_tweets(tweets, ["tweet_id", "crawled_at", "airline", "airline_sentiment", "negative_reason"])
+    other = labels.select("tweet_id", F.struct("sentiment", "reason").alias("label"))
+    published = F.struct(F.col("airline_sentiment").alias("sentiment"), F.col("negative_reason").alias("reason"))
+    sides = current.where("airline is not null").join(other, "tweet_id", "left").select("airline", F.explode(F.array(
+        F.struct(F.lit(True).alias("published"), published.alias("label")),
+        F.struct(F.lit(False).alias("published"), F.coalesce("label", published).alias("label")))).alias("side"))
+    counts = sides.select("airline", "side.published", "side.label.*") \
+        .where((norm_label("sentiment") == "negative") & ~is_blank("reason")) \
+        .groupBy("airline", strip("reason").alias("reason")).agg(
+            F.count_if("published").alias("published_count"), F.count_if(~F.col("published")).alias("crowd_count"))
+
+    def rank(count: str) -> Column:
+        place = F.row_number().over(Window.partitionBy("airline").orderBy(F.desc(count), "reason"))
+        return F.when((F.col(count) > 0) & (place <= k), place)
+
+    ranked = counts.withColumns({"published_rank": rank("published_count"), "crowd_rank": rank("crowd_count")})
+    return ranked.where("published_rank is not null or crowd_rank is not null").select(
+        "airline", "reason", "published_rank", "published_count", "crowd_rank", "crowd_count")
+
+
 _COMPLAINTS_SQL = f"""
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY crawled_at DESC) AS rn FROM tweets)
 WHERE rn = 1 AND {label_sql('airline_sentiment')} = 'negative'
@@ -106,3 +156,33 @@ s AS (SELECT reason, word, a, 2 * sum(CASE WHEN c.o > 0 THEN c.o * ln(c.o / c.e)
 SELECT reason, row_number() OVER (PARTITION BY reason ORDER BY round(score, 9) DESC, word) AS rank, word, a, score
 FROM s QUALIFY rank <= 10
 """
+
+SURGES_SQL = f"""
+WITH c AS (SELECT *, date_trunc('hour', created_at) AS hour, nullif({strip_sql('negative_reason')}, '') AS why
+           FROM ({_COMPLAINTS_SQL})),
+h AS (SELECT airline, hour, count(*) AS complaints FROM c GROUP BY ALL),
+r AS (SELECT airline, hour, why FROM c WHERE why IS NOT NULL GROUP BY airline, hour, why
+      QUALIFY row_number() OVER (PARTITION BY airline, hour ORDER BY count(*) DESC, why) = 1),
+u AS (SELECT h.airline, h.hour, h.complaints,
+        CASE WHEN h.hour - INTERVAL 24 HOURS >= (SELECT min(hour) FROM h AS f WHERE f.airline = h.airline)
+             THEN (SELECT coalesce(sum(complaints), 0) FROM h AS b WHERE b.airline = h.airline
+                   AND b.hour < h.hour AND b.hour >= h.hour - INTERVAL 24 HOURS) / 24 END AS usual FROM h)
+SELECT u.airline, u.hour, CAST(complaints AS BIGINT) AS complaints, CAST(usual AS DOUBLE) AS usual,
+       coalesce(complaints >= 5 AND complaints - usual > 3 * sqrt(usual), false) AS surge, r.why AS reason
+FROM u LEFT JOIN r ON r.airline = u.airline AND r.hour = u.hour
+"""
+
+TOP_REASONS_BY_CROWD_SQL = f"""
+WITH cur AS ({CURRENT_TWEETS_SQL}), labels AS ({AGGREGATE_LABELS_SQL}),
+t AS (SELECT cur.t.airline AS airline, {label_sql('cur.t.sentiment')} AS s1, {strip_sql('cur.t.reason')} AS r1,
+        CASE WHEN l.tweet_id IS NULL THEN {label_sql('cur.t.sentiment')} ELSE l.sentiment END AS s2,
+        CASE WHEN l.tweet_id IS NULL THEN {strip_sql('cur.t.reason')} ELSE {strip_sql('l.reason')} END AS r2
+      FROM cur LEFT JOIN labels l ON l.tweet_id = cur.tweet_id WHERE cur.t.airline IS NOT NULL),
+p AS (SELECT airline, r1 AS reason, count(*) AS n, row_number() OVER (PARTITION BY airline ORDER BY count(*) DESC, r1) AS k
+      FROM t WHERE s1 = 'negative' AND r1 <> '' GROUP BY airline, r1),
+c AS (SELECT airline, r2 AS reason, count(*) AS n, row_number() OVER (PARTITION BY airline ORDER BY count(*) DESC, r2) AS k
+      FROM t WHERE s2 = 'negative' AND r2 <> '' GROUP BY airline, r2)
+SELECT airline, reason, CAST(CASE WHEN p.k <= 5 THEN p.k END AS INTEGER) AS published_rank, coalesce(p.n, 0) AS published_count,
+       CAST(CASE WHEN c.k <= 5 THEN c.k END AS INTEGER) AS crowd_rank, coalesce(c.n, 0) AS crowd_count
+FROM p FULL JOIN c USING (airline, reason) WHERE p.k <= 5 OR c.k <= 5
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import complaints, summaries
+from contrail.operators import complaints, crowd, summaries
 from contrail.session import ensure_checkpoint_dir, run_folder
 from contrail.sources.export import tsv_lines, write_lines
 from contrail.sources.tables import read_table
@@ -110,6 +110,17 @@ def complaint_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return complaints.keywords(read_table(spark, data_dir, "tweets"))
 
 
+def complaint_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which complaints about an airline jump above its usual level, with the leading reason."""
+    return complaints.surges(read_table(spark, data_dir, "tweets"))
+
+
+def top_reasons_by_crowd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the top five complaint reasons would change if trusted crowd judgments decided each tweet's label."""
+    return complaints.top_reasons_relabelled(
+        read_table(spark, data_dir, "tweets"), crowd.aggregate_labels(read_table(spark, data_dir, "judgments")))
+
+
 def approx_channel_median_trust(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.approx_channel_median(read_table(spark, data_dir, "judgments"))
 
