@@ -3,8 +3,8 @@
 Pieces are dealt at random into shards of bounded size.  In each shard several
 islands run a grouping genetic algorithm: a child takes over whole well-filled
 sequences from one parent, the other parent's sequences that hold any of the
-same pieces are dissolved, and the displaced pieces are put where they fit
-best.  Between epochs every island passes its elite to the next one.  Only
+same pieces are dissolved, and the displaced pieces are swapped in for shorter
+ones or put where they fit best.  Between epochs every island passes its elite to the next one.  Only
 lengths travel with the islands, and a shard whose sequences are already as
 few as its total length allows stops at once.
 
